@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.urls import host_of
 from linkrank.operators import pagerank as PR
-from linkrank.session import read_table
-from linkrank.sources.edges import edges_with_identity
+from linkrank.operators.joins import broadcast_if_small
+from linkrank.session import read_table, scratch_path
+from linkrank.sources import dialects as W
+from linkrank.sources.edges import edges_with_identity, quarantine_edge_lines
 
 
 def edge_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,27 +58,221 @@ def rank_edges_closed(spark: SparkSession, folder: str) -> DataFrame:
     return closed_ranking(edge_list(spark, folder)).select("url", "rank")
 
 
+
+def adjacency_lists(edges: DataFrame) -> DataFrame:
+    """``(url, links)``: every source with all its targets, repeats kept, in binary order."""
+    return edges.groupBy(F.col("src").alias("url")).agg(
+        F.sort_array(F.collect_list("dst")).alias("links"))
+
+
+def compare_rank_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Open and closed ranks of every open-variant node side by side after ten iterations."""
+    edges = edge_list(spark, folder)
+    opened = open_ranking(edges)
+    closed = closed_ranking(edges).select("url", F.col("rank").alias("closed_rank"),
+                                          F.lit(True).alias("is_source"))
+    return (opened.join(closed, "url", "left")
+            .select("url", F.col("rank").alias("open_rank"), "closed_rank",
+                    F.coalesce("is_source", F.lit(False)).alias("is_source")))
+
+
+def _stack(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def closed_null_rank_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How NULL ranks spread in the closed variant: one row per iteration 1 to 10."""
+    stats: list[DataFrame] = []
+
+    def record(k: int, ranks: DataFrame) -> None:
+        stats.append(ranks.agg(F.lit(k).alias("iteration"), F.count(F.lit(1)).alias("nodes"),
+                               F.count_if(F.col("rank").isNull()).alias("null_ranks"),
+                               F.sum("rank").alias("total_rank")))
+
+    closed_ranking(edge_list(spark, folder), on_iteration=record)
+    return _stack(stats)
+
+
+def pagerank_convergence_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-iteration node count, total rank and largest change of the open ranking."""
+    edges = edge_list(spark, folder)
+    graph = PR.prepare_graph(edges, PR.open_nodes_from_edges(edges), closed=False)
+    try:
+        previous = [PR.initial_ranks(graph.nodes.where(F.col("out_degree") > 0))
+                    .checkpoint(eager=True)]
+        stats: list[DataFrame] = []
+
+        def record(k: int, ranks: DataFrame) -> None:
+            # Two one-row aggregates stacked and folded into the iteration's row.
+            change = (ranks.alias("n").join(previous[0].alias("p"), "url")
+                      .select(F.lit(None).cast("long").alias("nodes"),
+                              F.lit(None).cast("double").alias("total_rank"),
+                              F.abs(F.col("n.rank") - F.col("p.rank")).alias("max_change")))
+            totals = ranks.select(F.lit(1).cast("long").alias("nodes"),
+                                  F.col("rank").alias("total_rank"),
+                                  F.lit(None).cast("double").alias("max_change"))
+            stats.append(totals.unionByName(change).agg(
+                F.lit(k).alias("iteration"), F.sum("nodes").alias("nodes"),
+                F.sum("total_rank").alias("total_rank"), F.max("max_change").alias("max_change")))
+            previous[0] = ranks
+
+        PR.iterate(graph, previous[0], PR.ITERATIONS, on_iteration=record)
+        return _stack(stats)
+    finally:
+        graph.release()
+
+
+def pagerank_until_converged(spark: SparkSession, folder: str, tolerance: float = 1e-6,
+                             max_iterations: int = 200) -> DataFrame:
+    """Open-variant ranks iterated until the largest change drops below ``tolerance``."""
+    edges = edge_list(spark, folder)
+    graph = PR.prepare_graph(edges, PR.open_nodes_from_edges(edges), closed=False)
+    try:
+        start = PR.initial_ranks(graph.nodes.where(F.col("out_degree") > 0))
+        ranks, done = PR.iterate_until(graph, start, tolerance, max_iterations)
+        return ranks.select("url", "rank", F.lit(done).cast("int").alias("iterations"))
+    finally:
+        graph.release()
+
+
+def top_ranked_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The ``k`` highest open-variant ranks, ties by url, with their in-link counts.
+
+    The in-link count is computed only for the ``k`` winners: a broadcast of at most ``k``
+    urls filters the links before the count.
+    """
+    edges = edge_list(spark, folder)
+    top = (open_ranking(edges).orderBy(F.col("rank").desc(), F.col("url").asc()).limit(k)
+           .select("url", "rank"))
+    in_links = (edges.join(F.broadcast(top.select(F.col("url").alias("dst"))), "dst", "left_semi")
+                .groupBy(F.col("dst").alias("url")).agg(F.count(F.lit(1)).alias("in_links")))
+    from pyspark.sql import Window
+    order = Window.orderBy(F.col("rank").desc(), F.col("url").asc())
+    return (top.join(in_links, "url", "left")
+            .select(F.row_number().over(order).cast("int").alias("position"), "url", "rank",
+                    F.coalesce("in_links", F.lit(0)).cast("long").alias("in_links")))
+
+
+def host_rank_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and largest open-variant rank per host, with the number of ranked pages."""
+    ranks = open_ranking(edge_list(spark, folder))
+    return ranks.groupBy(host_of("url").alias("host")).agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("total_rank"),
+        F.max("rank").alias("max_rank"))
+
+
+def host_graph(edges: DataFrame) -> DataFrame:
+    """Distinct links between different hosts ``(src, dst)`` of a page-level edge list."""
+    return (edges.select(host_of("src").alias("src"), host_of("dst").alias("dst"))
+            .where(F.col("src").isNotNull() & F.col("dst").isNotNull()
+                   & (F.col("src") != F.col("dst")))
+            .distinct())
+
+
+def rank_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Open-variant PageRank of the host graph: ``(host, rank, out_hosts)``."""
+    ranks = open_ranking(host_graph(edge_list(spark, folder)))
+    return ranks.select(F.col("url").alias("host"), "rank",
+                        F.col("out_degree").alias("out_hosts"))
+
+
+def snapshot_all_iterations(spark: SparkSession, folder: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Every iteration 0 to 10 of the open ranking as a table partitioned by iteration.
+
+    Each iteration is written to its own partition folder ``iteration=k`` with save mode
+    ``errorifexists``: a partition that already exists fails the job instead of being
+    overwritten.  The result is read back from the written table.
+    """
+    root = out_dir or scratch_path(spark, "snapshots")
+    edges = edge_list(spark, folder)
+    adjacency = adjacency_lists(edges)
+
+    def write(k: int, ranks: DataFrame) -> None:
+        (ranks.select("url", "rank").join(adjacency, "url", "left")
+         .write.mode("errorifexists").parquet(f"{root}/iteration={k}"))
+
+    graph = PR.prepare_graph(edges, PR.open_nodes_from_edges(edges), closed=False)
+    try:
+        start = PR.initial_ranks(graph.nodes.where(F.col("out_degree") > 0))
+        write(0, start)
+        PR.iterate(graph, start, PR.ITERATIONS, on_iteration=write)
+    finally:
+        graph.release()
+    return spark.read.parquet(root).select(F.col("iteration").cast("int").alias("iteration"),
+                                           "url", "rank", "links")
+
+
+def rank_edges_open_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The full open ranking job with its files under ``out_dir``.
+
+    * ``quarantine``: malformed lines with file, line number and reason (Parquet);
+    * ``ranking/iter00``: initial adjacency in the comma dialect, ids percent-encoded;
+    * ``ranking/iter01`` .. ``iter10``: each iteration in the comma dialect; an existing
+      folder fails the job;
+    * ``result``: ``rank<TAB>url`` lines ascending by rank, then url.
+    Returns ``(url, rank, out_degree)``.
+    """
+    lines = read_table(spark, folder, "edge_lines")
+    quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    edges = edges_with_identity(lines)
+    adjacency = adjacency_lists(edges)
+    W.write_text(adjacency, W.comma_line("url", F.lit(1.0), "links", encode=True),
+                 f"{out_dir}/ranking/iter00")
+
+    def write(k: int, ranks: DataFrame) -> None:
+        snap = ranks.select("url", "rank").join(adjacency, "url", "left")
+        W.write_text(snap, W.comma_line(encode=True), f"{out_dir}/ranking/iter{k:02d}")
+
+    ranks = open_ranking(edges, on_iteration=write)
+    W.write_text(ranks.orderBy("rank", "url"),
+                 F.concat(F.col("rank").cast("string"), F.lit("\t"), F.col("url")),
+                 f"{out_dir}/result")
+    return ranks.select("url", "rank", "out_degree")
+
+
+def rank_edges_closed_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The closed ranking job: quarantine report and snapshots ``pagerank_data_1`` to ``_10``
+    in the bag dialect (a NULL rank as an empty field) under ``out_dir``."""
+    lines = read_table(spark, folder, "edge_lines")
+    quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    edges = edges_with_identity(lines)
+    adjacency = adjacency_lists(edges)
+
+    def write(k: int, ranks: DataFrame) -> None:
+        snap = ranks.select("url", "rank").join(adjacency, "url", "left")
+        W.write_text(snap, W.bag_line(encode=True), f"{out_dir}/pagerank_data_{k}",
+                     mode="overwrite")
+
+    return closed_ranking(edges, on_iteration=write).select("url", "rank")
+
+
 def unrolled_pagerank_sql(edges_sql: str, nodes_sql: str, start_sql: str, closed: bool,
-                          iterations: int = PR.ITERATIONS, deg_sql: str | None = None) -> str:
+                          iterations: int = PR.ITERATIONS, deg_sql: str | None = None,
+                          prefix: str = "", with_keyword: bool = True) -> str:
     """DuckDB CTEs ``r0`` .. ``r<iterations>`` of ``(url, rank)`` for the tests' reference SQL.
 
     ``edges_sql``: ``(src, dst)`` link occurrences; ``nodes_sql``: ``(url)`` ranked each round;
     ``start_sql``: ``(url, rank)`` at iteration 0; ``deg_sql``: ``(src, n)`` out-degrees
     (default: occurrences per ``src`` of the edges).
     """
-    deg_sql = deg_sql or "SELECT src, count(*) AS n FROM e GROUP BY src"
-    parts = [f"e AS MATERIALIZED ({edges_sql})",
-             f"deg AS MATERIALIZED ({deg_sql})",
-             f"nodes AS MATERIALIZED ({nodes_sql})",
-             f"r0 AS MATERIALIZED ({start_sql})"]
+    p = prefix
+    deg_sql = deg_sql or f"SELECT src, count(*) AS n FROM {p}e GROUP BY src"
+    parts = [f"{p}e AS MATERIALIZED ({edges_sql})",
+             f"{p}deg AS MATERIALIZED ({deg_sql})",
+             f"{p}nodes AS MATERIALIZED ({nodes_sql})",
+             f"{p}r0 AS MATERIALIZED ({start_sql})"]
     total = "c.t" if closed else "coalesce(c.t, 0)"
     for k in range(1, iterations + 1):
         parts.append(
-            f"r{k} AS MATERIALIZED (SELECT nodes.url, 0.15::DOUBLE + 0.85::DOUBLE * {total} AS rank "
-            f"FROM nodes LEFT JOIN (SELECT e.dst, sum(r.rank / deg.n) AS t FROM r{k - 1} r "
-            f"JOIN e ON e.src = r.url JOIN deg ON deg.src = e.src GROUP BY e.dst) c "
-            f"ON c.dst = nodes.url)")
-    return "WITH " + ",\n".join(parts) + "\n"
+            f"{p}r{k} AS MATERIALIZED (SELECT v.url, 0.15::DOUBLE + 0.85::DOUBLE * {total} AS rank "
+            f"FROM {p}nodes v LEFT JOIN (SELECT e.dst, sum(r.rank / d.n) AS t FROM {p}r{k - 1} r "
+            f"JOIN {p}e e ON e.src = r.url JOIN {p}deg d ON d.src = e.src GROUP BY e.dst) c "
+            f"ON c.dst = v.url)")
+    return ("WITH " if with_keyword else "") + ",\n".join(parts) + "\n"
 
 
 _VALID_EDGES = """
@@ -99,3 +296,61 @@ FROM r10 LEFT JOIN deg ON deg.src = r10.url
 """
 
 RANK_EDGES_CLOSED_SQL = CLOSED_EDGE_RANKS_SQL + "SELECT url, rank FROM r10\n"
+
+COMPARE_RANK_VARIANTS_SQL = unrolled_pagerank_sql(
+    _VALID_EDGES, "SELECT src AS url FROM o_deg UNION SELECT dst FROM o_e",
+    "SELECT src AS url, 1.0::DOUBLE AS rank FROM o_deg", closed=False, prefix="o_") + "," + \
+    unrolled_pagerank_sql(
+    _VALID_EDGES, "SELECT src AS url FROM c_deg",
+    "SELECT src AS url, 1.0::DOUBLE AS rank FROM c_deg", closed=True, prefix="c_",
+    with_keyword=False) + """
+SELECT o.url, o.rank AS open_rank, c.rank AS closed_rank, c.url IS NOT NULL AS is_source
+FROM o_r10 o LEFT JOIN c_r10 c ON c.url = o.url
+"""
+
+CLOSED_NULL_RANK_COUNTS_SQL = CLOSED_EDGE_RANKS_SQL + "\nUNION ALL\n".join(
+    f"SELECT {k}::INTEGER AS iteration, count(*) AS nodes, "
+    f"count(*) FILTER (WHERE rank IS NULL) AS null_ranks, sum(rank) AS total_rank FROM r{k}"
+    for k in range(1, PR.ITERATIONS + 1))
+
+PAGERANK_CONVERGENCE_TRACE_SQL = OPEN_EDGE_RANKS_SQL + "\nUNION ALL\n".join(
+    f"SELECT {k}::INTEGER AS iteration, (SELECT count(*) FROM r{k}) AS nodes, "
+    f"(SELECT sum(rank) FROM r{k}) AS total_rank, "
+    f"(SELECT max(abs(a.rank - b.rank)) FROM r{k} a JOIN r{k - 1} b ON a.url = b.url) AS max_change"
+    for k in range(1, PR.ITERATIONS + 1))
+
+TOP_RANKED_PAGES_SQL = OPEN_EDGE_RANKS_SQL + """
+SELECT (row_number() OVER (ORDER BY t.rank DESC, t.url))::INTEGER AS position, t.url, t.rank,
+       (SELECT count(*) FROM e WHERE e.dst = t.url) AS in_links
+FROM (SELECT url, rank FROM r10 ORDER BY rank DESC, url LIMIT 100) t
+"""
+
+HOST_RANK_TOTALS_SQL = OPEN_EDGE_RANKS_SQL + """
+SELECT CASE WHEN position('://' IN url) > 0
+            THEN lower(regexp_replace(regexp_extract(url, '://([^/?#]*)', 1), ':[^:]*$', ''))
+       END AS host,
+       count(*) AS pages, sum(rank) AS total_rank, max(rank) AS max_rank
+FROM r10 GROUP BY 1
+"""
+
+_HOST_EDGES = f"""
+SELECT DISTINCT lower(regexp_replace(regexp_extract(src, '://([^/?#]*)', 1), ':[^:]*$', '')) AS src,
+       lower(regexp_replace(regexp_extract(dst, '://([^/?#]*)', 1), ':[^:]*$', '')) AS dst
+FROM ({_VALID_EDGES}) v
+WHERE position('://' IN src) > 0 AND position('://' IN dst) > 0
+  AND lower(regexp_replace(regexp_extract(src, '://([^/?#]*)', 1), ':[^:]*$', ''))
+   <> lower(regexp_replace(regexp_extract(dst, '://([^/?#]*)', 1), ':[^:]*$', ''))
+"""
+
+RANK_HOSTS_SQL = unrolled_pagerank_sql(
+    _HOST_EDGES, "SELECT src AS url FROM deg UNION SELECT dst FROM e",
+    "SELECT src AS url, 1.0::DOUBLE AS rank FROM deg", closed=False) + """
+SELECT r10.url AS host, r10.rank, coalesce(deg.n, 0) AS out_hosts
+FROM r10 LEFT JOIN deg ON deg.src = r10.url
+"""
+
+SNAPSHOT_ALL_ITERATIONS_SQL = OPEN_EDGE_RANKS_SQL + """,
+adj AS (SELECT src, list_sort(list(dst)) AS links FROM e GROUP BY src)
+""" + "UNION ALL\n".join(
+    f"SELECT {k}::INTEGER AS iteration, r.url, r.rank, adj.links "
+    f"FROM r{k} r LEFT JOIN adj ON adj.src = r.url\n" for k in range(0, PR.ITERATIONS + 1))

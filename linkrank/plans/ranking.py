@@ -252,7 +252,7 @@ def rank_edges_closed_job(spark: SparkSession, folder: str, out_dir: str) -> Dat
 
 def unrolled_pagerank_sql(edges_sql: str, nodes_sql: str, start_sql: str, closed: bool,
                           iterations: int = PR.ITERATIONS, deg_sql: str | None = None,
-                          prefix: str = "", with_keyword: bool = True) -> str:
+                          prefix: str = "", with_keyword: bool = True, pre: str = "") -> str:
     """DuckDB CTEs ``r0`` .. ``r<iterations>`` of ``(url, rank)`` for the tests' reference SQL.
 
     ``edges_sql``: ``(src, dst)`` link occurrences; ``nodes_sql``: ``(url)`` ranked each round;
@@ -261,7 +261,7 @@ def unrolled_pagerank_sql(edges_sql: str, nodes_sql: str, start_sql: str, closed
     """
     p = prefix
     deg_sql = deg_sql or f"SELECT src, count(*) AS n FROM {p}e GROUP BY src"
-    parts = [f"{p}e AS MATERIALIZED ({edges_sql})",
+    parts = ([pre] if pre else []) + [f"{p}e AS MATERIALIZED ({edges_sql})",
              f"{p}deg AS MATERIALIZED ({deg_sql})",
              f"{p}nodes AS MATERIALIZED ({nodes_sql})",
              f"{p}r0 AS MATERIALIZED ({start_sql})"]

@@ -54,12 +54,13 @@ def split_items(text, sep: str = ",") -> Column:
     return F.filter(F.split(_col(text), sep), lambda x: x != F.lit(""))
 
 
-def encode_id(c, chars: str) -> Column:
-    """Percent-encode ``%`` and each character of ``chars`` inside an id.
+def encode_id(c, chars: str, escape_percent: bool = True) -> Column:
+    """Percent-encode each character of ``chars`` inside an id.
 
-    ``%`` is always encoded first so that decoding restores the original text exactly.
+    With ``escape_percent`` a literal ``%`` is encoded first, so that decoding restores the
+    original text exactly even when the id already holds percent-escapes.
     """
-    out = F.replace(_col(c), F.lit("%"), F.lit("%25"))
+    out = F.replace(_col(c), F.lit("%"), F.lit("%25")) if escape_percent else _col(c)
     for ch in chars:
         out = F.replace(out, F.lit(ch), F.lit("%{:02X}".format(ord(ch))))
     return out

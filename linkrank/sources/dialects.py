@@ -37,13 +37,13 @@ def comma_line(url="url", rank="rank", links="links", encode: bool = False,
 
 
 def bag_line(url="url", rank="rank", links="links", encode: bool = False,
-             rank_text: Column | None = None) -> Column:
+             rank_text: Column | None = None, escape_percent: bool = True) -> Column:
     """A bag-dialect line; a NULL rank is an empty field and NULL links an empty bag."""
     u = _col(url)
     ls = F.coalesce(_col(links), F.array().cast("array<string>"))
     if encode:
-        u = T.encode_id(u, BAG_DELIMITERS)
-        ls = F.transform(ls, lambda x: T.encode_id(x, BAG_DELIMITERS))
+        u = T.encode_id(u, BAG_DELIMITERS, escape_percent)
+        ls = F.transform(ls, lambda x: T.encode_id(x, BAG_DELIMITERS, escape_percent))
     r = rank_text if rank_text is not None else T.rank_text(rank)
     bag = F.concat(F.lit("{"), F.array_join(F.transform(ls, lambda x: F.concat(
         F.lit("("), x, F.lit(")"))), ","), F.lit("}"))

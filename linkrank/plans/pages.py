@@ -39,8 +39,7 @@ def latest_fetch_per_url(spark: SparkSession, folder: str,
     latest = P.latest_fetches(_pages(spark, folder))
     if state_dir:
         from linkrank.streaming.state import upsert_newer
-        upsert_newer(spark, latest, state_dir, key="url", order=["fetched_at", "page_id"],
-                     counters=["fetches"])
+        upsert_newer(spark, latest, state_dir, key="url", order=["fetched_at", "page_id"])
     return latest
 
 

@@ -88,12 +88,18 @@ def remove_dot_segments(path) -> Column:
     return F.when(p.startswith("/"), with_slash).otherwise(p)
 
 
+def _dedot(path: Column) -> Column:
+    """Remove dot segments only where there are any, so most rows skip the fold."""
+    return F.when(path.rlike(r"(^|/)\.\.?(/|\z)"), remove_dot_segments(path)).otherwise(path)
+
+
 def resolve_url(base, href) -> Column:
     """Resolve reference ``href`` against absolute ``base`` per RFC 3986 (section 5.2).
 
     The result keeps the reference's query and fragment; dot segments are removed from the
     path.  Returns NULL when ``base`` is not an absolute ``scheme://`` URL and ``href`` is
-    not absolute either.
+    not absolute either.  Each case only chooses the target's authority, path and query;
+    the path is cleaned of dot segments once, at the end.
     """
     b = _col(base)
     r = _col(href)
@@ -102,58 +108,33 @@ def resolve_url(base, href) -> Column:
     b_rest = F.regexp_extract(b, _ABSOLUTE, 3)            # path and query, no fragment
     b_path = F.regexp_extract(b_rest, r"^([^?]*)", 1)
     b_query = F.regexp_extract(b_rest, r"(?s)(\?.*)\z", 1)
-    base_ok = b.rlike(_ABSOLUTE)
 
-    r_has_scheme = r.rlike(_SCHEME)
     r_nofrag = F.regexp_replace(r, r"(?s)#.*\z", "")
     r_frag = F.regexp_extract(r, r"(?s)(#.*)\z", 1)
-    r_path = F.regexp_extract(r_nofrag, r"^([^?]*)", 1)
-    r_query = F.regexp_extract(r_nofrag, r"(?s)(\?.*)\z", 1)
-
-    def split_path_query(text: Column) -> tuple[Column, Column]:
-        return (F.regexp_extract(text, r"^([^?]*)", 1), F.regexp_extract(text, r"(?s)(\?.*)\z", 1))
-
-    # Absolute reference: scheme://authority/path?query
-    a_scheme = F.regexp_extract(r, _SCHEME, 1)
-    a_after = F.regexp_replace(r_nofrag, _SCHEME, "")
-    a_auth = F.when(a_after.startswith("//"),
-                    F.regexp_extract(a_after, r"^//([^/?#]*)", 1))
-    a_tail = F.when(a_after.startswith("//"),
-                    F.regexp_replace(a_after, r"^//[^/?#]*", "")).otherwise(a_after)
-    a_path, a_query = split_path_query(a_tail)
-    absolute = F.when(
-        a_auth.isNotNull(),
-        F.concat(a_scheme, F.lit("://"), a_auth, remove_dot_segments(a_path), a_query))\
-        .otherwise(F.concat(a_scheme, F.lit(":"), a_tail))
-
-    # Network-path reference: //authority/path?query
-    n_after = F.regexp_replace(r_nofrag, r"^//", "")
-    n_auth = F.regexp_extract(n_after, r"^([^/?#]*)", 1)
-    n_path, n_query = split_path_query(F.regexp_replace(n_after, r"^[^/?#]*", ""))
-    network = F.concat(b_scheme, F.lit("://"), n_auth, remove_dot_segments(n_path), n_query)
-
-    # Absolute-path reference: /path?query
-    abspath = F.concat(b_scheme, F.lit("://"), b_auth, remove_dot_segments(r_path), r_query)
-
-    # Empty path: same document, optionally with a new query
-    same = F.concat(b_scheme, F.lit("://"), b_auth, b_path,
-                    F.when(r_query != "", r_query).otherwise(b_query))
-
-    # Relative-path reference: merge with the base path's directory
+    r_scheme = F.regexp_extract(r_nofrag, _SCHEME, 1)
+    # the reference without its scheme, then split into authority, path and query
+    r_tail = F.regexp_replace(r_nofrag, _SCHEME, "")
+    r_has_auth = r_tail.startswith("//")
+    r_auth = F.regexp_extract(r_tail, r"^//([^/?#]*)", 1)
+    r_pq = F.when(r_has_auth, F.regexp_replace(r_tail, r"^//[^/?#]*", "")).otherwise(r_tail)
+    r_path = F.regexp_extract(r_pq, r"^([^?]*)", 1)
+    r_query = F.regexp_extract(r_pq, r"(?s)(\?.*)\z", 1)
+
+    has_scheme = r_scheme != ""
     base_dir = F.when((b_auth != "") & (b_path == ""), F.lit("/"))\
         .otherwise(F.regexp_extract(b_path, r"^(.*/)", 1))
-    merged = F.concat(base_dir, r_path)
-    relative = F.concat(b_scheme, F.lit("://"), b_auth, remove_dot_segments(merged), r_query)
-
-    resolved = (
-        F.when(r_has_scheme, absolute)
-        .when(~base_ok, F.lit(None).cast("string"))
-        .when(r_nofrag.startswith("//"), network)
-        .when(r_path.startswith("/"), abspath)
-        .when(r_path == "", same)
-        .otherwise(relative)
-    )
-    return F.concat(resolved, r_frag)
+    scheme = F.when(has_scheme, r_scheme).otherwise(b_scheme)
+    auth = F.when(has_scheme | r_has_auth, r_auth).otherwise(b_auth)
+    path = (F.when(has_scheme | r_has_auth | r_path.startswith("/"), r_path)
+            .when(r_path == "", b_path)
+            .otherwise(F.concat(base_dir, r_path)))
+    query = F.when(has_scheme | r_has_auth | (r_path != "") | (r_query != ""), r_query)\
+        .otherwise(b_query)
+    hierarchical = F.concat(scheme, F.lit("://"), auth, _dedot(path), query, r_frag)
+    opaque = F.concat(r_scheme, F.lit(":"), r_tail, r_frag)  # e.g. mailto:, javascript:
+    return (F.when(has_scheme & ~r_has_auth, opaque)
+            .when(~has_scheme & ~b.rlike(_ABSOLUTE), F.lit(None).cast("string"))
+            .otherwise(hierarchical))
 
 
 def robots_path(url) -> Column:

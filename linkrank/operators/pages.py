@@ -51,7 +51,11 @@ def resolved_links(pages: DataFrame) -> DataFrame:
     Only http and https results are kept; the page url gets the same canonical form.
     """
     refs = page_references(pages)
-    dst = canonical_url(resolve_url(F.col("url"), F.col("href")))
-    return (refs.select("page_id", canonical_url("url").alias("src"), dst.alias("dst"))
-            .where(is_http_url("dst"))
-            .distinct())
+    # Staged projections: the resolved text is computed once, then canonicalised; inlining
+    # it into the canonical form would evaluate the resolution once per use.
+    resolved = refs.select("page_id", canonical_url("url").alias("src"),
+                           resolve_url(F.col("url"), F.col("href")).alias("_abs"))
+    # The http test runs inside the generator so the optimizer cannot push it below the
+    # projection, which would evaluate the whole resolution a second time.
+    kept = F.filter(F.array(canonical_url("_abs")), is_http_url)
+    return resolved.select("page_id", "src", F.explode(kept).alias("dst")).distinct()

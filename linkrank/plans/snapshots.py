@@ -160,7 +160,8 @@ def resume_ranking_folder(spark: SparkSession, ranking_dir: str,
     lines = read_lines(spark, f"{ranking_dir}/iter{done:02d}")
     url, rank_text, links_text = S.snapshot_fields("line")
     parsed = (lines.where(S.snapshot_reason("line").isNull())
-              .select("file", "line_no", url.alias("url"), T.parse_number(rank_text).alias("rank"),
+              .select("file", "line_no", T.decode_id(url, W.COMMA_DELIMITERS).alias("url"),
+                      T.parse_number(rank_text).alias("rank"),
                       W.decode_comma_links(links_text).alias("links")))
     state = S.last_line_per_url(parsed, ["rank", "links"]).checkpoint(eager=True)
     return _finish_open(state, done, iterations, ranking_dir)

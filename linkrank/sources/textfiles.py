@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file, line_no, line)`` rows of every text file under ``path``; 0-based ``line_no``."""
-    raw = (spark.read.text(path)
+    # Only '\n' ends a line: ids may hold a carriage return, which must stay part of the id.
+    raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("_id"),

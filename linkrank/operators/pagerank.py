@@ -43,6 +43,9 @@ DAMPING = 0.85
 ITERATIONS = 10
 # Links per task-sized bucket of one sender; hubs above it are split into several buckets.
 DEFAULT_CHUNK = 1_000_000
+# Iterations between reliable checkpoints.  Materialising every iteration was measured
+# faster than letting two or three iterations share one plan, and bounds recomputation.
+CHECKPOINT_EVERY = 1
 
 
 @dataclass
@@ -133,15 +136,22 @@ def step(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 
 def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = ITERATIONS,
             on_iteration: Callable[[int, DataFrame], None] | None = None,
-            start: int = 0) -> DataFrame:
-    """Run ``iterations`` steps from ``ranks``; each result is checkpointed before the next.
-
-    ``on_iteration(k, ranks_k)`` is called with each checkpointed result, numbered from
-    ``start + 1``; it may write a snapshot or record diagnostics.
+            start: int = 0, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
+    """Run ``iterations`` steps from ``ranks``.
+
+    A reliable checkpoint is written every ``checkpoint_every`` iterations and after the last
+    one, so a lost executor recomputes at most that many iterations and the plan never grows
+    longer.  ``on_iteration(k, ranks_k)`` is called with each result, numbered from
+    ``start + 1``; with a callback every iteration is checkpointed, because the callback
+    reads it.
     """
+    every = 1 if on_iteration is not None else max(1, checkpoint_every)
     current = ranks
-    for k in range(start + 1, start + iterations + 1):
-        current = step(graph, current).checkpoint(eager=True)
+    last = start + iterations
+    for k in range(start + 1, last + 1):
+        current = step(graph, current)
+        if (k - start) % every == 0 or k == last:
+            current = current.checkpoint(eager=True)
         if on_iteration is not None:
             on_iteration(k, current)
     return current

@@ -1,4 +1,7 @@
-"""Text dialect readers and writers on made-up lines, odd ones included."""
+"""Text dialect readers and writers on made-up lines, odd ones included.
+
+Every line, url and timestamp below is invented for the test.
+"""
 
 from pyspark.sql import functions as F
 

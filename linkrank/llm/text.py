@@ -93,3 +93,12 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(_BASE) + words[k:k + n]
     return mix(out)
+
+
+def running_fingerprints(words: np.ndarray, size: int) -> np.ndarray:
+    """Karp-Rabin fingerprints of every window of ``size`` words, from running sums."""
+    power, inverse = _power_tables(max(len(words), 1 << 14))
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * power[:len(words)], out=total[1:])
+    n = max(0, len(words) - size + 1)
+    return (total[size:] - total[:n]) * inverse[:n] if n else total[:0]

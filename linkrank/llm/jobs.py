@@ -62,9 +62,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels of two thirds of them."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    labelled = labels.where(F.coalesce(_fold(3) != 1, F.lit(False))).select("doc_id", "toxic").join(
-        docs.select("doc_id", "text"), "doc_id")
-    return toxicity.score(docs, toxicity.fit(docs, labelled)).select(
+    model = toxicity.fit(docs, labels.where(F.coalesce(_fold(3) != 1, F.lit(False))))
+    return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
 

@@ -208,7 +208,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     classes = _store(some.groupBy(*identity).agg(F.min("doc_id").alias("first"), F.count("*").alias("size")), "classes")
     firsts = some.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     pairs = _store(candidates(firsts.dropDuplicates(["doc_id"]), similarity), "candidates")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Often too many for a broadcast, so the texts are shuffled once, by the same plan at every size.
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     suspects = _store(docs.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "suspects")
 
     # For each document the smallest partner, which tends to be shared, and another one.

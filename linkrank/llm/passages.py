@@ -184,7 +184,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, likeness: float = 0.8) -
     path = scratch_path(spark, "chains")
     shared.mapInArrow(chained, "doc_id long, source_id long, starts array<int>").write.parquet(path)
     pairs = spark.read.parquet(path)
-    needed = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    needed = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct().hint("merge")
     path = scratch_path(spark, "texts")
     docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(path)
     stored = spark.read.parquet(path)

@@ -113,7 +113,7 @@ def redact(docs: DataFrame, reach: int = 400, mark: str = "[secret]") -> DataFra
     path = scratch_path(docs.sparkSession, "found")
     scan(docs, reach).where("size(found) > 0 and doc_id is not null").dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("_doc"), F.col("found").alias("_found")).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
+    found = docs.sparkSession.read.parquet(path).hint("merge")  # it grows with the documents
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     between = lambda done, s: F.substring("text", (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
     step = lambda done, s: F.when(s["start"] < done["at"], F.struct(

@@ -86,15 +86,17 @@ class Model:
         return float((votes @ self.toxic[near] + doubt * self.prior) / (votes.sum() + doubt)), self.ids[near[:3]].tolist()
 
 
-def fit(docs: DataFrame, labelled: DataFrame, examples: int = 12_000, terms: int = 1024) -> Model:
-    """Learn from ``labelled`` ``(doc_id, text, toxic)``; count how common the terms are in all ``docs``.
+def fit(docs: DataFrame, labels: DataFrame, examples: int = 12_000, terms: int = 1024) -> Model:
+    """Learn from ``labels`` ``(doc_id, toxic)`` of ``docs`` ``(doc_id, text)``; count how common terms are in all ``docs``.
 
     At most about ``examples`` labelled documents are used, chosen by a hash of their id.  Their number bounds
     the index that every task receives.  Rows without a label are left out; without labels, all scores are 0.5.
     """
-    labelled = labelled.where("toxic is not null").selectExpr("cast(doc_id as long) doc_id", "text", "cast(toxic as long) toxic")
-    share = min(1.0, examples / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    labels = labels.where("toxic is not null").selectExpr("cast(doc_id as long) doc_id", "cast(toxic as long) toxic")
+    share = min(1.0, examples / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    # The number of examples bounds the broadcast.
+    sample = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for b in batches for r in zip(b.column(0).to_pylist(), texts(b.column(1)), b.column(2).to_pylist(), strict=True)]

@@ -18,23 +18,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMMENT = r"(?s)<!--.*?(-->|\z)"
-_SCRIPT = r"(?is)<script\b[^>]*>.*?(</script\s*>|\z)"
-_STYLE = r"(?is)<style\b[^>]*>.*?(</style\s*>|\z)"
-_VALUE = r"""("[^"]*"|'[^']*'|[^\s"'>][^\s>]*|)"""
-HREF_TAGS = r"(?i)<(?:a|area|link)\b[^>]*?\shref\s*=\s*" + _VALUE
-SRC_TAGS = r"(?i)<(?:img|frame|iframe|embed)\b[^>]*?\ssrc\s*=\s*" + _VALUE
+# One pass from left to right: a comment, a script or style element, or a whole tag, in which
+# '>' may stand inside quotes.  Possessive repeats keep long tags from using up the stack.
+_INSIDE = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
+_MARKUP = (r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>])" + _INSIDE + r">.*?(?:</\1\s*>|\z)"
+           r"|<[a-z]" + _INSIDE + r">")
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+|)"""
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _reference(tag: Column, tags: str, attribute: str) -> Column:
+    """The first ``attribute`` of a tag if its name is one of ``tags``, with its quotes; else NULL."""
+    others = rf"(?:[\s/]++(?!{attribute}[\s=/>])[^\s=/>]++(?:\s*+=\s*+{_VALUE})?+)*+"
+    pattern = rf"(?is)^<(?:{tags})(?=[\s/]){others}[\s/]++{attribute}\s*+=\s*+({_VALUE})"
+    return F.when(tag.rlike(pattern), F.regexp_extract(tag, pattern, 1))
 
 
-def visible_markup(html) -> Column:
-    """The body without comments, scripts and style sheets."""
-    text = F.regexp_replace(_col(html), _COMMENT, " ")
-    text = F.regexp_replace(text, _SCRIPT, " ")
-    return F.regexp_replace(text, _STYLE, " ")
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def _clean(value: Column) -> Column:
@@ -46,7 +46,8 @@ def _clean(value: Column) -> Column:
 
 def link_references(html) -> Column:
     """All link references of a body, in document order, as an array of strings."""
-    markup = visible_markup(html)
-    raw = F.concat(F.regexp_extract_all(markup, F.lit(HREF_TAGS), 1),
-                   F.regexp_extract_all(markup, F.lit(SRC_TAGS), 1))
-    return F.transform(raw, _clean)
+    tags = F.filter(F.regexp_extract_all(_col(html), F.lit(_MARKUP), 0),
+                    lambda t: t.rlike(r"(?i)^<(a|area|link|img|frame|iframe|embed)[\s/]"))
+    found = F.transform(tags, lambda t: F.coalesce(
+        _reference(t, "a|area|link", "href"), _reference(t, "img|frame|iframe|embed", "src")))
+    return F.transform(F.filter(found, lambda v: v.isNotNull()), _clean)

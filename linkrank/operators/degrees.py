@@ -54,7 +54,7 @@ def edge_multiplicity(edges: DataFrame) -> DataFrame:
 
 def target_only_nodes(edges: DataFrame) -> DataFrame:
     """Targets never recorded as a source: ``(url, in_links, distinct_sources)``."""
-    sources = edges.select(F.col("src").alias("url"))
+    sources = edges.select(F.col("src").alias("url")).distinct()
     return in_degrees(edges).join(sources, "url", "left_anti")
 
 

@@ -1,20 +1,18 @@
-"""Join helpers that keep broadcasts behind a measured size bound."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count this library will ship to every executor as a broadcast table.
-BROADCAST_ROW_LIMIT = 1_000_000
+from linkrank.session import scratch_path
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after counting that it holds at most ``max_rows``.
+def measured(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
 
-    The count stops early (``limit(max_rows + 1)``), so checking a large table costs no more
-    than reading ``max_rows + 1`` of its rows.  Above the bound the table is returned as is and
-    the join falls back to a shuffle join chosen by the optimizer.
+    Spark then knows its size in bytes and decides by its own threshold whether a join sends it to
+    every task or shuffles both sides.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

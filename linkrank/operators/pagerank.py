@@ -19,8 +19,7 @@ Plan shape, chosen so that the edges are shuffled once, never per iteration:
 * ``nodes`` ``(url, out_degree, salts)`` is hash-partitioned by ``url`` and persisted.
   Both cached tables are sorted within partitions, so the sort-merge joins that read them
   sort only the small per-iteration side.
-* Each iteration joins the ranks with ``nodes`` (co-partitioned, no exchange), replicates each
-  sender's share once per salt bucket, joins ``links`` (only the small share side moves),
+* Each iteration replicates each sender's share once per salt bucket, joins ``links`` (only the small share side moves),
   sums per target with a map-side partial sum (which also absorbs hot targets), and left-joins
   the sums back onto ``nodes`` (again co-partitioned).
 * The new ranks are written as a reliable checkpoint, which cuts the lineage so a lost
@@ -36,7 +35,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.joins import broadcast_if_small
+from linkrank.operators.joins import measured
 from linkrank.session import checkpoint_root, shuffle_partitions
 
 DAMPING = 0.85
@@ -99,11 +98,11 @@ def prepare_graph(edges: DataFrame, nodes: DataFrame, closed: bool, damping: flo
              .sortWithinPartitions("url")
              .persist(StorageLevel.MEMORY_AND_DISK))
 
-    # Hubs with more than one bucket: at most (links / chunk) rows, so a bounded broadcast.
+    # Hubs with more than one bucket: at most (links / chunk) rows.
     hubs = nodes.where(F.col("salts") > 1).select(F.col("url").alias("src"), "salts")
     spread = F.col("spread") if "spread" in edges.columns else F.xxhash64("dst")
     links = (edges.select("src", "dst", spread.alias("_spread"))
-             .join(broadcast_if_small(hubs), "src", "left")
+             .join(measured(hubs, "hubs"), "src", "left")
              .select("src",
                      F.pmod(F.col("_spread"), F.coalesce(F.col("salts"), F.lit(1)))
                      .cast("int").alias("salt"),
@@ -116,10 +115,14 @@ def prepare_graph(edges: DataFrame, nodes: DataFrame, closed: bool, damping: flo
 
 
 def step(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """One iteration: ``(url, rank)`` in; ``(url, rank, out_degree)`` for every node out."""
+    """One iteration: ``(url, rank)`` in; ``(url, rank, out_degree, salts)`` for every node out.
+
+    Ranks from an earlier iteration carry what their nodes need to send, which saves a join.
+    """
     d = graph.damping
-    senders = ranks.select("url", "rank").join(graph.nodes, "url") \
-        .where(F.col("out_degree") > 0)
+    if "salts" not in ranks.columns:
+        ranks = ranks.select("url", "rank").join(graph.nodes, "url")
+    senders = ranks.where(F.col("out_degree") > 0)
     if graph.closed:
         senders = senders.where(F.col("rank").isNotNull())
     shares = senders.select(
@@ -128,10 +131,11 @@ def step(graph: RankGraph, ranks: DataFrame) -> DataFrame:
         (F.col("rank") / F.col("out_degree")).alias("share"))
     inbound = (graph.links.join(shares, ["src", "salt"])
                .groupBy("dst").agg(F.sum("share").alias("inbound")))
-    joined = graph.nodes.select("url", "out_degree").join(
+    joined = graph.nodes.join(
         inbound, F.col("url") == F.col("dst"), "left")
     s = F.col("inbound") if graph.closed else F.coalesce(F.col("inbound"), F.lit(0.0))
-    return joined.select("url", (F.lit(teleport(d)) + F.lit(d) * s).alias("rank"), "out_degree")
+    return joined.select("url", (F.lit(teleport(d)) + F.lit(d) * s).alias("rank"), "out_degree",
+                         "salts")
 
 
 def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = ITERATIONS,
@@ -154,7 +158,7 @@ def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = ITERATIONS,
             current = current.checkpoint(eager=True)
         if on_iteration is not None:
             on_iteration(k, current)
-    return current
+    return current.drop("salts")
 
 
 def iterate_until(graph: RankGraph, ranks: DataFrame, tolerance: float = 1e-6,
@@ -172,7 +176,7 @@ def iterate_until(graph: RankGraph, ranks: DataFrame, tolerance: float = 1e-6,
         done = k
         if change is not None and change < tolerance:
             break
-    return current, done
+    return current.drop("salts"), done
 
 
 def open_nodes_from_edges(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.urls import host_of
 from linkrank.operators import pagerank as PR
-from linkrank.operators.joins import broadcast_if_small
 from linkrank.session import read_table, scratch_path
 from linkrank.sources import dialects as W
 from linkrank.sources.edges import edges_with_identity, quarantine_edge_lines

@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import encode_id
 from linkrank.functions.urls import canonical_url, host_of, is_asset, url_path
+from linkrank.operators import pagerank as PR
 from linkrank.operators import pages as P
 from linkrank.operators.reach import reach
 from linkrank.operators.robots import robots_decisions
-from linkrank.plans.ranking import open_ranking
 from linkrank.session import read_table
+from linkrank.sources.dialects import COMMA_DELIMITERS
 from linkrank.sources.edges import edges_of
 
 DEFAULT_MAX_DEPTH = 10
@@ -119,6 +121,7 @@ def visits_of(requests: DataFrame, corpus: tuple[DataFrame, DataFrame, DataFrame
 def crawl_stored_corpus(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Crawl records for every visited HTML page: ``url<TAB>1.0<TAB>link,link,``.
 
+    Ids that hold a delimiter are percent-encoded in the line.
     Columns: ``crawl_id, seed, url, depth, line``.  With ``out_dir`` the lines are appended
     to the crawl-record text folder there.
     """
@@ -127,8 +130,9 @@ def crawl_stored_corpus(spark: SparkSession, folder: str, out_dir: str | None =
     lists = corpus[2]
     visits = visits_of(read_table(spark, folder, "crawl_seeds"), corpus).where(F.col("is_html"))
     links = F.coalesce(F.col("links"), F.array().cast("array<string>"))
-    line = F.concat(F.col("url"), F.lit("\t1.0\t"),
-                    F.array_join(F.transform(links, lambda x: F.concat(x, F.lit(","))), ""))
+    encoded = lambda c: encode_id(c, COMMA_DELIMITERS)
+    line = F.concat(encoded(F.col("url")), F.lit("\t1.0\t"),
+                    F.array_join(F.transform(links, lambda x: F.concat(encoded(x), F.lit(","))), ""))
     out = visits.join(lists, "url", "left").select("crawl_id", "seed", "url", "depth",
                                                    line.alias("line"))
     if out_dir:
@@ -141,10 +145,21 @@ def rank_crawled_pages(spark: SparkSession, folder: str, from_seeds: bool = True
     pages reachable from the requests' seeds when ``from_seeds``, ranked with ten
     open-variant iterations.  Columns: ``url, rank, out_degree``."""
     pages = read_table(spark, folder, "web_pages")
-    edges = P.resolved_links(P.html_pages(pages)).select("src", "dst").distinct()
-    if from_seeds:
+    if not from_seeds:
+        edges = P.resolved_links(P.html_pages(pages)).select("src", "dst").distinct()
+        recorded = P.html_pages(pages).select(canonical_url("url").alias("src")).distinct()
+    else:
         corpus = corpus_graph(pages, read_table(spark, folder, "robots_rules"))
         visited = visits_of(read_table(spark, folder, "crawl_seeds"), corpus) \
             .where(F.col("is_html")).select(F.col("url").alias("src")).distinct()
-        edges = corpus[0].join(visited, "src", "left_semi")
-    return open_ranking(edges.checkpoint(eager=True)).select("url", "rank", "out_degree")
+        edges, recorded = corpus[0].join(visited, "src", "left_semi"), visited
+    edges = edges.checkpoint(eager=True)
+    # A recorded page is a node even without a link in or out.
+    nodes = (PR.open_nodes_from_edges(edges)
+             .unionByName(recorded.select(F.col("src").alias("url"), F.lit(0).cast("long").alias("out_degree")))
+             .groupBy("url").agg(F.max("out_degree").alias("out_degree")))
+    graph = PR.prepare_graph(edges, nodes, closed=False)
+    try:
+        return PR.iterate(graph, PR.initial_ranks(graph.nodes)).select("url", "rank", "out_degree")
+    finally:
+        graph.release()

@@ -122,12 +122,14 @@ def resume_rank_from_snapshot(spark: SparkSession, folder: str, done: int = 4,
     return _finish_open(state, done, iterations, out_dir)
 
 
-def _finish_open(state: DataFrame, done: int, iterations: int, out_dir: str | None) -> DataFrame:
+def _finish_open(state: DataFrame, done: int, iterations: int, out_dir: str | None,
+                 encode: bool = False) -> DataFrame:
+    """The remaining iterations; ``encode`` for ids that were decoded when they were read."""
     links = state.select("url", "links")
 
     def write(k: int, ranks: DataFrame) -> None:
         snap = ranks.select("url", "rank").join(links, "url", "left")
-        W.write_text(snap, W.comma_line(), f"{out_dir}/iter{k:02d}")
+        W.write_text(snap, W.comma_line(encode=encode), f"{out_dir}/iter{k:02d}")
 
     graph = open_graph_of_state(state)
     try:
@@ -164,7 +166,7 @@ def resume_ranking_folder(spark: SparkSession, ranking_dir: str,
                       T.parse_number(rank_text).alias("rank"),
                       W.decode_comma_links(links_text).alias("links")))
     state = S.last_line_per_url(parsed, ["rank", "links"]).checkpoint(eager=True)
-    return _finish_open(state, done, iterations, ranking_dir)
+    return _finish_open(state, done, iterations, ranking_dir, encode=True)
 
 
 def parse_bag_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,7 @@ from linkrank.functions import text as T
 
 def snapshot_fields(line: str = "line"):
     """url, rank text and optional links text (which keeps any further TABs)."""
-    parts = T.fields_limited(line, 3)
-    return F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
+    return T.field(line, 0), T.field(line, 1), T.field(line, 2)
 
 
 def snapshot_reason(line: str = "line") -> Column:
@@ -83,8 +82,7 @@ def last_line_per_url(rows: DataFrame, value_cols: list[str]) -> DataFrame:
 
 
 def bag_fields(line: str = "line"):
-    parts = T.fields_limited(line, 3)
-    return F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
+    return T.field(line, 0), T.field(line, 1), T.field(line, 2)
 
 
 def bag_links(bag) -> Column:

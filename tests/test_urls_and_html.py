@@ -79,6 +79,9 @@ BODIES = [
     '<script>var s = "<a href=\'/in-script\'>";</script><iframe SRC="//f.example/x"></iframe>',
     '<style>a{}</style><area href="#top"><link rel=x href=""><embed src=/e.swf>',
     '<a data-href="/no" href="/yes">y</a><abbr href="/not-a-link">t</abbr><!-- unclosed <a href=/z>',
+    '<script>var a="<!--";</script><a href="/x">x</a>',
+    '<a title="a > b" href="/x">x</a><a title="see href=/no" href="/yes">y</a><a-b href="/custom">c</a-b>',
+    '<a ' + 'data-x="1" ' * 2000 + 'href="/far">' + "word " * 40_000 + "</a>",
 ]
 
 

@@ -87,12 +87,14 @@ def prepare_graph(edges: DataFrame, nodes: DataFrame, closed: bool, damping: flo
     between repeated occurrences of the same link (a line position, for example).
     ``nodes``: ``(url, out_degree)``, the node set that is ranked; ``out_degree`` counts every
     link occurrence of ``url`` as a sender, including links to targets outside the node set.
+    An optional column ``jump`` weighs the random jumps to each node (1.0 without it).
     """
     spark = edges.sparkSession
     n = shuffle_partitions(spark)
     checkpoint_root(spark)
 
-    nodes = (nodes.select("url", F.col("out_degree").cast("long").alias("out_degree"))
+    nodes = (nodes.select("url", F.col("out_degree").cast("long").alias("out_degree"),
+                          *[c for c in nodes.columns if c == "jump"])
              .withColumn("salts", _salts(F.col("out_degree"), chunk))
              .repartition(n, "url")
              .sortWithinPartitions("url")
@@ -134,7 +136,8 @@ def step(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     joined = graph.nodes.join(
         inbound, F.col("url") == F.col("dst"), "left")
     s = F.col("inbound") if graph.closed else F.coalesce(F.col("inbound"), F.lit(0.0))
-    return joined.select("url", (F.lit(teleport(d)) + F.lit(d) * s).alias("rank"), "out_degree",
+    base = F.lit(teleport(d)) * F.col("jump") if "jump" in graph.nodes.columns else F.lit(teleport(d))
+    return joined.select("url", (base + F.lit(d) * s).alias("rank"), "out_degree",
                          "salts")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.session import read_table
+from linkrank.session import read_table, scratch_path
 from linkrank.sources import dialects as W
 from linkrank.sources.edges import edges_of, quarantine_edge_lines
 
@@ -31,15 +31,15 @@ def prepare_comma_adjacency(spark: SparkSession, folder: str,
                             out_dir: str | None = None) -> DataFrame:
     """Adjacency records for the open ranking job.
 
-    With ``out_dir``: malformed lines go to ``out_dir/quarantine`` and the records to
+    Malformed lines go to ``out_dir/quarantine`` and the records to
     ``out_dir/iter00`` as ``url<TAB>1.0<TAB>l1,l2`` lines, commas, TABs and ``%`` inside ids
     percent-encoded.
     """
+    out_dir = out_dir or scratch_path(spark, "comma-adjacency")
     lines = _lines(spark, folder)
-    adj = adjacency(edges_of(lines))
-    if out_dir:
-        quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-        W.write_text(adj, W.comma_line(rank_text=F.lit("1.0"), encode=True), f"{out_dir}/iter00")
+    adj = adjacency(edges_of(lines)).checkpoint(eager=True)
+    quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    W.write_text(adj, W.comma_line(rank_text=F.lit("1.0"), encode=True), f"{out_dir}/iter00")
     return adj
 
 
@@ -48,17 +48,17 @@ def prepare_bag_adjacency(spark: SparkSession, folder: str,
     """Adjacency records for the closed ranking script, with their bag-dialect line.
 
     A comma, parenthesis, brace or TAB inside an id is written as its percent code; nothing
-    else changes.  With ``out_dir``: malformed lines go to ``out_dir/quarantine`` and the lines
+    else changes.  Malformed lines go to ``out_dir/quarantine`` and the lines
     to ``out_dir/in``, the closed job's input folder.
     """
+    out_dir = out_dir or scratch_path(spark, "bag-adjacency")
     lines = _lines(spark, folder)
     adj = adjacency(edges_of(lines))
     out = adj.select("url", "rank", "links",
                      W.bag_line(rank_text=F.lit("1.0"), encode=True, escape_percent=False)
-                     .alias("line"))
-    if out_dir:
-        quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-        W.write_text(out, "line", f"{out_dir}/in")
+                     .alias("line")).checkpoint(eager=True)
+    quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    W.write_text(out, "line", f"{out_dir}/in")
     return out
 
 
@@ -66,13 +66,13 @@ def export_comma_adjacency(spark: SparkSession, folder: str,
                            out_dir: str | None = None) -> DataFrame:
     """``(url, line)``: each source's comma-dialect line with ``%``, ``,`` and TAB encoded.
 
-    With ``out_dir`` the lines are written there as text files; decoding them gives back the
+    The lines are also written to ``out_dir`` as text files; decoding them gives back the
     same adjacency.
     """
+    out_dir = out_dir or scratch_path(spark, "comma-lines")
     adj = adjacency(edges_of(_lines(spark, folder)))
-    out = adj.select("url", W.comma_line(rank_text=F.lit("1.0"), encode=True).alias("line"))
-    if out_dir:
-        W.write_text(out, "line", out_dir)
+    out = adj.select("url", W.comma_line(rank_text=F.lit("1.0"), encode=True).alias("line")).checkpoint(eager=True)
+    W.write_text(out, "line", out_dir)
     return out
 
 

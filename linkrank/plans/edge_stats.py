@@ -12,7 +12,7 @@ from linkrank.functions import text as T
 from linkrank.functions.urls import host_of, is_asset
 from linkrank.operators import degrees as D
 from linkrank.operators import sketches as K
-from linkrank.session import read_table
+from linkrank.session import read_table, scratch_path
 from linkrank.sources import edges as E
 
 
@@ -36,13 +36,12 @@ def quarantine_malformed_edge_lines(spark: SparkSession, folder: str,
                                     out_dir: str | None = None) -> DataFrame:
     """Every line that cannot be read as a link: ``(file, line_no, line, reason)``.
 
-    With ``out_dir`` the quarantined lines are also written there as Parquet, a separate
-    folder from the valid links that continue to the ranking.
+    The quarantined lines are written to ``out_dir`` as Parquet, a separate folder from the valid
+    links that continue to the ranking.
     """
-    bad = E.quarantine_edge_lines(_lines(spark, folder))
-    if out_dir:
-        bad.write.mode("errorifexists").parquet(out_dir)
-    return bad
+    out_dir = out_dir or scratch_path(spark, "quarantine")
+    E.quarantine_edge_lines(_lines(spark, folder)).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def edge_list_profile(spark: SparkSession, folder: str) -> DataFrame:

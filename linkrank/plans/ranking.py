@@ -6,14 +6,18 @@ result DataFrame; jobs that also deliver files take an output folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.urls import host_of
 from linkrank.operators import pagerank as PR
-from linkrank.session import read_table, scratch_path
+from linkrank.session import read_table, scratch_path, shuffle_partitions
 from linkrank.sources import dialects as W
 from linkrank.sources.edges import edges_with_identity, quarantine_edge_lines
+from linkrank.sources.iterations import IterationWriter
 
 
 def edge_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,18 +48,93 @@ def closed_ranking(edges: DataFrame, iterations: int = PR.ITERATIONS,
         graph.release()
 
 
-def rank_edges_open(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship ranking: ten open-variant iterations over the edge list.
+def write_open_ranking(lines: DataFrame, out_dir: str, iterations: int = PR.ITERATIONS,
+                       damping: float = PR.DAMPING) -> DataFrame:
+    """The open ranking of edge-list ``lines`` ``(file, line_no, line)`` with its files in ``out_dir``.
+
+    * ``quarantine``: malformed lines with file, line number and reason (Parquet);
+    * ``ranking/iter00``: initial adjacency in the comma dialect, ids percent-encoded;
+    * ``ranking/iter01`` and on: each iteration in the comma dialect; an existing folder fails the job;
+    * ``result``: ``rank<TAB>url`` lines ascending by rank, then url.
+
+    For a folder of text files, pass ``read_lines(spark, path)``.  Returns ``(url, rank, out_degree)``.
+    """
+    quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    edges = edges_with_identity(lines)
+    lists = adjacency_lists(edges)
+    writer = IterationWriter(lists, W.comma_line, W.COMMA_DELIMITERS)
+    try:
+        writer.write(PR.initial_ranks(lists), f"{out_dir}/ranking/iter00")
+        ranks = open_ranking(edges, iterations, damping,
+                             lambda k, found: writer.write(found, f"{out_dir}/ranking/iter{k:02d}"))
+    finally:
+        writer.release()
+    W.write_text(ranks.orderBy("rank", "url"),
+                 F.concat(F.col("rank").cast("string"), F.lit("\t"), F.col("url")), f"{out_dir}/result")
+    return ranks.select("url", "rank", "out_degree")
+
+
+def write_closed_ranking(lines: DataFrame, out_dir: str, iterations: int = PR.ITERATIONS,
+                         damping: float = PR.DAMPING) -> DataFrame:
+    """The closed ranking of edge-list ``lines``: the quarantine report and the iterations
+    ``pagerank_data_1`` and on in the bag dialect (a NULL rank as an empty field) in ``out_dir``."""
+    quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    edges = edges_with_identity(lines)
+    writer = IterationWriter(adjacency_lists(edges), W.bag_line, W.BAG_DELIMITERS)
+    try:
+        return closed_ranking(edges, iterations, damping,
+                              lambda k, found: writer.write(found, f"{out_dir}/pagerank_data_{k}")).select("url", "rank")
+    finally:
+        writer.release()
+
+
+def rank_edges_open(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Flagship ranking: ten open-variant iterations over the edge list, with all their files.
 
     Returns every node (source or target) with its final rank and out-degree.
     """
-    return open_ranking(edge_list(spark, folder)).select("url", "rank", "out_degree")
+    return write_open_ranking(read_table(spark, folder, "edge_lines"), out_dir or scratch_path(spark, "open-ranking"))
 
 
-def rank_edges_closed(spark: SparkSession, folder: str) -> DataFrame:
+def rank_edges_closed(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Ten closed-variant iterations: sources only, NULL where no ranked sender links in."""
-    return closed_ranking(edge_list(spark, folder)).select("url", "rank")
+    return write_closed_ranking(read_table(spark, folder, "edge_lines"), out_dir or scratch_path(spark, "closed-ranking"))
+
+
+def damping_sweep(edges: DataFrame, dampings: tuple[float, ...], iterations: int = PR.ITERATIONS) -> DataFrame:
+    """Open-variant ranks ``(damping, url, rank)`` under each damping factor; the graph is laid out once."""
+    graph = PR.prepare_graph(edges, PR.open_nodes_from_edges(edges), closed=False)
+    try:
+        start = PR.initial_ranks(graph.nodes.where(F.col("out_degree") > 0))
+        return _stack([PR.iterate(replace(graph, damping=d), start, iterations)
+                       .select(F.lit(d).alias("damping"), "url", "rank") for d in dampings])
+    finally:
+        graph.release()
+
+
+def rank_damping_sweep(spark: SparkSession, folder: str,
+                       dampings: tuple[float, ...] = (0.5, 0.7, 0.85, 0.95)) -> DataFrame:
+    """How far each page's rank depends on the damping factor."""
+    return damping_sweep(edge_list(spark, folder), dampings)
+
 
+def rank_from_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Closeness to the requested crawl seeds: random jumps lead only to seeds.
+
+    Returns ``(url, rank, is_seed)`` of the pages that some seed leads to.
+    """
+    edges = edge_list(spark, folder)
+    seeds = (read_table(spark, folder, "crawl_seeds")
+             .select(F.explode(F.split("seeds", ",")).alias("url"))
+             .select(F.regexp_replace("url", r"^\s+|\s+\z", "").alias("url"), F.lit(1.0).alias("jump")).distinct())
+    nodes = PR.open_nodes_from_edges(edges).join(seeds, "url", "left").fillna(0.0, ["jump"])
+    graph = PR.prepare_graph(edges, nodes, closed=False)
+    try:
+        start = graph.nodes.where("jump > 0").select("url", F.col("jump").alias("rank"))
+        ranks = PR.iterate(graph, start).where("rank > 0")
+    finally:
+        graph.release()
+    return ranks.join(seeds, "url", "left").select("url", "rank", F.col("jump").isNotNull().alias("is_seed"))
 
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
@@ -188,7 +267,9 @@ def snapshot_all_iterations(spark: SparkSession, folder: str,
     """
     root = out_dir or scratch_path(spark, "snapshots")
     edges = edge_list(spark, folder)
-    adjacency = adjacency_lists(edges)
+    # Grouped once; an iteration moves only its ranks.
+    adjacency = (adjacency_lists(edges).repartition(shuffle_partitions(spark), "url")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
 
     def write(k: int, ranks: DataFrame) -> None:
         (ranks.select("url", "rank").join(adjacency, "url", "left")
@@ -201,62 +282,20 @@ def snapshot_all_iterations(spark: SparkSession, folder: str,
         PR.iterate(graph, start, PR.ITERATIONS, on_iteration=write)
     finally:
         graph.release()
+        adjacency.unpersist()
     return spark.read.parquet(root).select(F.col("iteration").cast("int").alias("iteration"),
                                            "url", "rank", "links")
 
 
-def rank_edges_open_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """The full open ranking job with its files under ``out_dir``.
-
-    * ``quarantine``: malformed lines with file, line number and reason (Parquet);
-    * ``ranking/iter00``: initial adjacency in the comma dialect, ids percent-encoded;
-    * ``ranking/iter01`` .. ``iter10``: each iteration in the comma dialect; an existing
-      folder fails the job;
-    * ``result``: ``rank<TAB>url`` lines ascending by rank, then url.
-    Returns ``(url, rank, out_degree)``.
-    """
-    lines = read_table(spark, folder, "edge_lines")
-    quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    edges = edges_with_identity(lines)
-    adjacency = adjacency_lists(edges)
-    W.write_text(adjacency, W.comma_line("url", F.lit(1.0), "links", encode=True),
-                 f"{out_dir}/ranking/iter00")
-
-    def write(k: int, ranks: DataFrame) -> None:
-        snap = ranks.select("url", "rank").join(adjacency, "url", "left")
-        W.write_text(snap, W.comma_line(encode=True), f"{out_dir}/ranking/iter{k:02d}")
-
-    ranks = open_ranking(edges, on_iteration=write)
-    W.write_text(ranks.orderBy("rank", "url"),
-                 F.concat(F.col("rank").cast("string"), F.lit("\t"), F.col("url")),
-                 f"{out_dir}/result")
-    return ranks.select("url", "rank", "out_degree")
-
-
-def rank_edges_closed_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """The closed ranking job: quarantine report and snapshots ``pagerank_data_1`` to ``_10``
-    in the bag dialect (a NULL rank as an empty field) under ``out_dir``."""
-    lines = read_table(spark, folder, "edge_lines")
-    quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    edges = edges_with_identity(lines)
-    adjacency = adjacency_lists(edges)
-
-    def write(k: int, ranks: DataFrame) -> None:
-        snap = ranks.select("url", "rank").join(adjacency, "url", "left")
-        W.write_text(snap, W.bag_line(encode=True), f"{out_dir}/pagerank_data_{k}",
-                     mode="overwrite")
-
-    return closed_ranking(edges, on_iteration=write).select("url", "rank")
-
-
 def unrolled_pagerank_sql(edges_sql: str, nodes_sql: str, start_sql: str, closed: bool,
                           iterations: int = PR.ITERATIONS, deg_sql: str | None = None,
-                          prefix: str = "", with_keyword: bool = True, pre: str = "") -> str:
+                          prefix: str = "", with_keyword: bool = True, pre: str = "",
+                          damping: float = PR.DAMPING, jump: str = "1") -> str:
     """DuckDB CTEs ``r0`` .. ``r<iterations>`` of ``(url, rank)`` for the tests' reference SQL.
 
     ``edges_sql``: ``(src, dst)`` link occurrences; ``nodes_sql``: ``(url)`` ranked each round;
     ``start_sql``: ``(url, rank)`` at iteration 0; ``deg_sql``: ``(src, n)`` out-degrees
-    (default: occurrences per ``src`` of the edges).
+    (default: occurrences per ``src`` of the edges); ``jump``: a node's weight in random jumps.
     """
     p = prefix
     deg_sql = deg_sql or f"SELECT src, count(*) AS n FROM {p}e GROUP BY src"
@@ -267,7 +306,7 @@ def unrolled_pagerank_sql(edges_sql: str, nodes_sql: str, start_sql: str, closed
     total = "c.t" if closed else "coalesce(c.t, 0)"
     for k in range(1, iterations + 1):
         parts.append(
-            f"{p}r{k} AS MATERIALIZED (SELECT v.url, 0.15::DOUBLE + 0.85::DOUBLE * {total} AS rank "
+            f"{p}r{k} AS MATERIALIZED (SELECT v.url, {PR.teleport(damping)}::DOUBLE * {jump} + {damping}::DOUBLE * {total} AS rank "
             f"FROM {p}nodes v LEFT JOIN (SELECT e.dst, sum(r.rank / d.n) AS t FROM {p}r{k - 1} r "
             f"JOIN {p}e e ON e.src = r.url JOIN {p}deg d ON d.src = e.src GROUP BY e.dst) c "
             f"ON c.dst = v.url)")
@@ -353,3 +392,19 @@ adj AS (SELECT src, list_sort(list(dst)) AS links FROM e GROUP BY src)
 """ + "UNION ALL\n".join(
     f"SELECT {k}::INTEGER AS iteration, r.url, r.rank, adj.links "
     f"FROM r{k} r LEFT JOIN adj ON adj.src = r.url\n" for k in range(0, PR.ITERATIONS + 1))
+
+RANK_DAMPING_SWEEP_SQL = ",\n".join(
+    unrolled_pagerank_sql(_VALID_EDGES, f"SELECT src AS url FROM {p}deg UNION SELECT dst FROM {p}e",
+                          f"SELECT src AS url, 1.0::DOUBLE AS rank FROM {p}deg", closed=False, prefix=p,
+                          with_keyword=p == "a_", damping=d)
+    for p, d in (("a_", 0.5), ("b_", 0.7), ("c_", 0.85), ("d_", 0.95))) + "\nUNION ALL\n".join(
+    f"SELECT {d}::DOUBLE AS damping, url, rank FROM {p}r10" for p, d in (("a_", 0.5), ("b_", 0.7), ("c_", 0.85), ("d_", 0.95)))
+
+RANK_FROM_SEEDS_SQL = unrolled_pagerank_sql(
+    _VALID_EDGES, "SELECT src AS url FROM deg UNION SELECT dst FROM e",
+    "SELECT url, 1.0::DOUBLE AS rank FROM nodes WHERE url IN (SELECT url FROM seed)", closed=False,
+    jump="(v.url IN (SELECT url FROM seed))::INTEGER",
+    pre="""seed AS MATERIALIZED (SELECT DISTINCT regexp_replace(x, '^\\s+|\\s+$', '', 'g') AS url
+           FROM (SELECT unnest(string_split(seeds, ',')) AS x FROM crawl_seeds))""") + """
+SELECT url, rank, url IN (SELECT url FROM seed) AS is_seed FROM r10 WHERE rank > 0
+"""

@@ -4,8 +4,6 @@ state (``bag_state_lines``), each a table of ``(file, line_no, line)``.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +11,10 @@ from linkrank.functions import text as T
 from linkrank.operators import pagerank as PR
 from linkrank.operators.ordering import with_position
 from linkrank.plans.ranking import unrolled_pagerank_sql
-from linkrank.session import read_table
+from linkrank.session import checkpoint_root, read_table, scratch_path
 from linkrank.sources import dialects as W
 from linkrank.sources import snapshots as S
-from linkrank.sources.textfiles import read_lines
+from linkrank.sources.iterations import IterationWriter, last_finished, last_finished_folder
 
 
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,12 +39,12 @@ def quarantine_bad_snapshot_lines(spark: SparkSession, folder: str, out_dir: str
                                   strict: bool = False) -> DataFrame:
     """Lines that cannot be read ('no_tab', 'bad_rank') and urls on several valid lines.
 
-    With ``out_dir`` the report is written there; with ``strict`` the job refuses to go on
-    when unreadable lines exist.
+    The report is written to ``out_dir``; with ``strict`` the job refuses to go on when unreadable
+    lines exist.
     """
-    report = S.snapshot_problems(_snapshot(spark, folder))
-    if out_dir:
-        report.write.mode("errorifexists").parquet(out_dir)
+    out_dir = out_dir or scratch_path(spark, "bad-lines")
+    S.snapshot_problems(_snapshot(spark, folder)).write.mode("errorifexists").parquet(out_dir)
+    report = spark.read.parquet(out_dir)
     if strict and report.where(F.col("reason") != "repeated_url").limit(1).count() > 0:
         raise ValueError("snapshot has unreadable lines; refusing to resume")
     return report
@@ -56,23 +54,21 @@ def order_snapshot_by_rank(spark: SparkSession, folder: str,
                            out_dir: str | None = None) -> DataFrame:
     """Every readable snapshot line as ``(position, rank, url)`` in ascending rank order.
 
-    Ties go to url (binary order), then file and line number.  With ``out_dir`` the job
-    writes the malformed-line report to ``out_dir/malformed`` and ``rank<TAB>url`` lines in
-    position order to ``out_dir/result``.
+    Ties go to url (binary order), then file and line number.  The job writes the malformed-line
+    report to ``out_dir/malformed`` and ``rank<TAB>url`` lines in position order to ``out_dir/result``.
     """
+    out_dir = out_dir or scratch_path(spark, "ordered")
     lines = _snapshot(spark, folder)
     url, rank_text, _ = S.snapshot_fields("line")
     valid = (lines.where(S.snapshot_reason("line").isNull())
              .select("file", "line_no", url.alias("url"), T.parse_number(rank_text).alias("rank")))
     ranked = with_position(valid, [F.col("rank"), F.col("url"), F.col("file"), F.col("line_no")])
-    result = ranked.select("position", "rank", "url")
-    if out_dir:
-        (lines.select("file", "line_no", "line", S.snapshot_reason("line").alias("reason"))
-         .where(F.col("reason").isNotNull())
-         .write.mode("errorifexists").parquet(f"{out_dir}/malformed"))
-        W.write_text(result.orderBy("position"),
-                     F.concat(F.col("rank").cast("string"), F.lit("\t"), F.col("url")),
-                     f"{out_dir}/result")
+    result = ranked.select("position", "rank", "url").checkpoint(eager=True)
+    (lines.select("file", "line_no", "line", S.snapshot_reason("line").alias("reason"))
+     .where(F.col("reason").isNotNull())
+     .write.mode("errorifexists").parquet(f"{out_dir}/malformed"))
+    W.write_text(result.orderBy("position"),
+                 F.concat(F.col("rank").cast("string"), F.lit("\t"), F.col("url")), f"{out_dir}/result")
     return result
 
 
@@ -86,19 +82,19 @@ def bag_state(lines: DataFrame) -> DataFrame:
     return S.last_line_per_url(S.parse_bag_state(lines), ["rank", "links"])
 
 
-def open_graph_of_state(state: DataFrame) -> PR.RankGraph:
+def open_graph_of_state(state: DataFrame, damping: float = PR.DAMPING) -> PR.RankGraph:
     return PR.prepare_graph(PR.edges_from_state(state), PR.open_nodes_from_state(state),
-                            closed=False)
+                            closed=False, damping=damping)
 
 
-def closed_graph_of_state(state: DataFrame) -> PR.RankGraph:
+def closed_graph_of_state(state: DataFrame, damping: float = PR.DAMPING) -> PR.RankGraph:
     return PR.prepare_graph(PR.edges_from_state(state), PR.closed_nodes_from_state(state),
-                            closed=True)
+                            closed=True, damping=damping)
 
 
-def _run(graph: PR.RankGraph, state: DataFrame, iterations: int, on_iteration=None) -> DataFrame:
+def _run(graph: PR.RankGraph, state: DataFrame, iterations: int, on_iteration=None, done: int = 0) -> DataFrame:
     try:
-        return PR.iterate(graph, state.select("url", "rank"), iterations, on_iteration)
+        return PR.iterate(graph, state.select("url", "rank"), iterations, on_iteration, start=done)
     finally:
         graph.release()
 
@@ -112,61 +108,107 @@ def pagerank_step_open(spark: SparkSession, folder: str) -> DataFrame:
             .select("url", "rank", "previous_rank", "links"))
 
 
-def resume_rank_from_snapshot(spark: SparkSession, folder: str, done: int = 4,
-                              iterations: int = PR.ITERATIONS,
+def resume_rank_from_snapshot(spark: SparkSession, folder: str, iterations: int = PR.ITERATIONS,
                               out_dir: str | None = None) -> DataFrame:
-    """Finish an open ranking stopped after iteration ``done``: iterations ``done+1`` to
-    ``iterations`` from the saved state.  With ``out_dir`` each finished iteration is written
-    as ``out_dir/iterNN`` in the comma dialect."""
-    state = comma_state(_snapshot(spark, folder)).checkpoint(eager=True)
-    return _finish_open(state, done, iterations, out_dir)
+    """Finish a stopped open ranking from its saved state, whose file paths name its iteration.
+
+    Each further iteration is written as ``out_dir/iterNN`` in the comma dialect.
+    """
+    lines = _snapshot(spark, folder)
+    done = lines.agg(F.max(F.regexp_extract("file", r"iter([0-9]+)/", 1).try_cast("int"))).first()[0] or 0
+    return finish_open(comma_state(lines), done, out_dir or scratch_path(spark, "resumed"), iterations, delimiters="")
+
 
+def finish_open(state: DataFrame, done: int, out_dir: str, iterations: int = PR.ITERATIONS,
+                damping: float = PR.DAMPING, delimiters: str = W.COMMA_DELIMITERS) -> DataFrame:
+    """Open-variant iterations ``done + 1`` to ``iterations`` from ``state`` ``(url, rank, links)``.
 
-def _finish_open(state: DataFrame, done: int, iterations: int, out_dir: str | None,
-                 encode: bool = False) -> DataFrame:
-    """The remaining iterations; ``encode`` for ids that were decoded when they were read."""
+    Each is written as ``out_dir/iterNN``; ``delimiters`` are encoded inside ids.  Returns ``(url, rank, links)``.
+    """
+    checkpoint_root(state.sparkSession)
+    state = state.checkpoint(eager=True)
     links = state.select("url", "links")
+    writer = IterationWriter(links, W.comma_line, delimiters)
+    try:
+        final = _run(open_graph_of_state(state, damping), state, iterations - done,
+                     lambda k, ranks: writer.write(ranks, f"{out_dir}/iter{k:02d}"), done)
+    finally:
+        writer.release()
+    return final.select("url", "rank").join(links, "url", "left")
 
-    def write(k: int, ranks: DataFrame) -> None:
-        snap = ranks.select("url", "rank").join(links, "url", "left")
-        W.write_text(snap, W.comma_line(encode=encode), f"{out_dir}/iter{k:02d}")
 
-    graph = open_graph_of_state(state)
+def finish_closed(state: DataFrame, done: int, out_dir: str, iterations: int = PR.ITERATIONS,
+                  damping: float = PR.DAMPING, delimiters: str = W.BAG_DELIMITERS) -> DataFrame:
+    """The same for the closed variant, written as ``out_dir/pagerank_data_N`` in the bag dialect."""
+    checkpoint_root(state.sparkSession)
+    state = state.checkpoint(eager=True)
+    links = state.select("url", "links")
+    writer = IterationWriter(links, W.bag_line, delimiters)
     try:
-        final = PR.iterate(graph, state.select("url", "rank"), iterations - done,
-                           write if out_dir else None, start=done)
+        final = _run(closed_graph_of_state(state, damping), state, iterations - done,
+                     lambda k, ranks: writer.write(ranks, f"{out_dir}/pagerank_data_{k}"), done)
     finally:
-        graph.release()
+        writer.release()
     return final.select("url", "rank").join(links, "url", "left")
 
 
-def resume_ranking_folder(spark: SparkSession, ranking_dir: str,
-                          iterations: int = PR.ITERATIONS) -> DataFrame:
-    """Resume a ranking whose snapshots live in ``ranking_dir/iterNN`` folders.
+def decoded_comma_state(lines: DataFrame) -> DataFrame:
+    """``(url, rank, links)`` of comma-dialect lines with percent-encoded ids."""
+    url, rank_text, links_text = S.snapshot_fields("line")
+    return S.last_line_per_url(
+        lines.where(S.snapshot_reason("line").isNull())
+        .select("file", "line_no", T.decode_id(url, W.COMMA_DELIMITERS).alias("url"),
+                T.parse_number(rank_text).alias("rank"), W.decode_comma_links(links_text).alias("links")),
+        ["rank", "links"])
+
+
+def decoded_bag_state(lines: DataFrame) -> DataFrame:
+    """``(url, rank, links)`` of bag-dialect lines with percent-encoded ids."""
+    decode = lambda c: T.decode_id(c, W.BAG_DELIMITERS)
+    rows = S.parse_bag_state(lines.where(T.has_tab("line")))
+    return S.last_line_per_url(rows.withColumns({"url": decode("url"), "links": F.transform("links", decode)}),
+                               ["rank", "links"])
 
-    The last completed snapshot (one with a ``_SUCCESS`` marker) is read back and the
-    remaining iterations are written beside it.
+
+def resume_ranking_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Resume a stopped open ranking from the text files it left, after the last iteration that has a
+    success marker.
+
+    ``(url, rank, links, resumed_from)``.  The further iterations go to ``out_dir``; what the stopped run
+    left stays as it is.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(ranking_dir)
-    fs = root.getFileSystem(conf)
-    done = -1
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        m = re.fullmatch(r"iter(\d+)", name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done = max(done, int(m.group(1)))
-    if done < 0:
-        raise FileNotFoundError(f"no completed snapshot under {ranking_dir}")
-    lines = read_lines(spark, f"{ranking_dir}/iter{done:02d}")
-    url, rank_text, links_text = S.snapshot_fields("line")
-    parsed = (lines.where(S.snapshot_reason("line").isNull())
-              .select("file", "line_no", T.decode_id(url, W.COMMA_DELIMITERS).alias("url"),
-                      T.parse_number(rank_text).alias("rank"),
-                      W.decode_comma_links(links_text).alias("links")))
-    state = S.last_line_per_url(parsed, ["rank", "links"]).checkpoint(eager=True)
-    return _finish_open(state, done, iterations, ranking_dir, encode=True)
+    done, lines = last_finished(read_table(spark, folder, "ranking_files"), "ranking/iter")
+    if done is None:
+        return spark.createDataFrame([], "url string, rank double, links array<string>, resumed_from int")
+    return finish_open(decoded_comma_state(lines), done, out_dir or scratch_path(spark, "resumed")) \
+        .withColumn("resumed_from", F.lit(done))
+
+
+def resume_bag_ranking_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The same for a stopped closed ranking and its bag-dialect files."""
+    done, lines = last_finished(read_table(spark, folder, "ranking_files"), "data/out/pagerank_data_")
+    if done is None:
+        return spark.createDataFrame([], "url string, rank double, links array<string>, resumed_from int")
+    return finish_closed(decoded_bag_state(lines), done, out_dir or scratch_path(spark, "resumed")) \
+        .withColumn("resumed_from", F.lit(done))
+
+
+def resume_open_text(spark: SparkSession, ranking_dir: str, iterations: int = PR.ITERATIONS,
+                     damping: float = PR.DAMPING, out_dir: str | None = None) -> DataFrame:
+    """Resume an open ranking from text folders ``ranking_dir/iterNN``.
+
+    Further iterations are written beside them or to ``out_dir``, which is needed if the stopped run left
+    an unfinished folder: nothing that exists is replaced.
+    """
+    done, lines = last_finished_folder(spark, ranking_dir, "iter")
+    return finish_open(decoded_comma_state(lines), done, out_dir or ranking_dir, iterations, damping)
+
+
+def resume_closed_text(spark: SparkSession, ranking_dir: str, iterations: int = PR.ITERATIONS,
+                       damping: float = PR.DAMPING, out_dir: str | None = None) -> DataFrame:
+    """The same for a closed ranking and its folders ``ranking_dir/pagerank_data_N``."""
+    done, lines = last_finished_folder(spark, ranking_dir, "pagerank_data_")
+    return finish_closed(decoded_bag_state(lines), done, out_dir or ranking_dir, iterations, damping)
 
 
 def parse_bag_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,16 +219,15 @@ def parse_bag_state(spark: SparkSession, folder: str) -> DataFrame:
 def export_bag_adjacency(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Bag-dialect lines rebuilt from the typed state: ``(file, line_no, line)``.
 
-    The rank field keeps its text when it reads as a number and is empty otherwise.  With
-    ``out_dir`` the lines are written there as text files.
+    The rank field keeps its text when it reads as a number and is empty otherwise.  The lines are
+    also written to ``out_dir`` as text files.
     """
     lines = _bags(spark, folder)
     url, rank_text, bag = S.bag_fields("line")
     rank = T.parse_number(rank_text)
     line = W.bag_line(url, rank, S.bag_links(bag), rank_text=F.when(rank.isNotNull(), rank_text))
     out = lines.select("file", "line_no", line.alias("line"))
-    if out_dir:
-        W.write_text(out, "line", out_dir)
+    W.write_text(out, "line", out_dir or scratch_path(spark, "bag-lines"))
     return out
 
 
@@ -203,18 +244,9 @@ def rank_bag_state_closed(spark: SparkSession, folder: str,
                           out_dir: str | None = None) -> DataFrame:
     """Ten closed-variant iterations over bag-dialect state.
 
-    With ``out_dir`` every iteration is written as ``out_dir/pagerank_data_k`` in the bag
-    dialect, replacing an existing folder of that name; a failed iteration stops the job.
+    Every iteration is written as ``out_dir/pagerank_data_k`` in the bag dialect; a failed one stops the job.
     """
-    state = bag_state(_bags(spark, folder)).checkpoint(eager=True)
-    links = state.select("url", "links")
-
-    def write(k: int, ranks: DataFrame) -> None:
-        snap = ranks.select("url", "rank").join(links, "url", "left")
-        W.write_text(snap, W.bag_line(), f"{out_dir}/pagerank_data_{k}", mode="overwrite")
-
-    final = _run(closed_graph_of_state(state), state, PR.ITERATIONS, write if out_dir else None)
-    return final.select("url", "rank").join(links, "url", "left")
+    return finish_closed(bag_state(_bags(spark, folder)), 0, out_dir or scratch_path(spark, "bag-ranking"), delimiters="")
 
 
 # Reference SQL (DuckDB) used by the tests.  Field rules: field 1 before the first TAB,
@@ -318,3 +350,45 @@ FROM r1 LEFT JOIN st ON st.url = r1.url
 RANK_BAG_STATE_CLOSED_SQL = _CLOSED_STATE_RANKS + """
 SELECT r10.url, r10.rank, st.links FROM r10 LEFT JOIN st ON st.url = r10.url
 """
+
+
+def _finished_sql(folder: str, state: str) -> str:
+    """CTEs ``done`` (the last finished iteration) and ``st`` (its state) of ``ranking_files``."""
+    return f"""f AS (SELECT *, try_cast(regexp_extract(file, '^{folder}([0-9]+)/[^/]+$', 1) AS INTEGER) AS n,
+                  regexp_extract(file, '[^/]*$') AS name FROM ranking_files),
+done AS (SELECT max(n) AS n FROM f WHERE name = '_SUCCESS'),
+last AS (SELECT file, line_no, line FROM f WHERE n = (SELECT n FROM done) AND name NOT LIKE '\\_%' ESCAPE '\\'),
+st AS MATERIALIZED (SELECT url, rank, links FROM ({state})
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY file DESC, line_no DESC) = 1)"""
+
+
+def _decode_sql(x: str, delimiters: str) -> str:
+    for c in delimiters + "%":
+        x = f"replace({x}, '%{ord(c):02X}', chr({ord(c)}))"
+    return x
+
+
+def _resumed_sql(ranks: str) -> str:
+    """The ranks after iteration 10, however many iterations were left."""
+    left = " UNION ALL ".join(f"SELECT * FROM r{k} WHERE (SELECT n FROM done) = {10 - k}" for k in range(11))
+    return ranks + f"""SELECT r.url, r.rank, st.links, (SELECT n FROM done) AS resumed_from
+FROM ({left}) r LEFT JOIN st ON st.url = r.url"""
+
+
+RESUME_RANKING_FOLDER_SQL = _resumed_sql(unrolled_pagerank_sql(
+    "SELECT url AS src, unnest(links) AS dst FROM st WHERE links IS NOT NULL",
+    "SELECT url FROM st WHERE links IS NOT NULL UNION SELECT dst FROM e",
+    "SELECT url, rank FROM st", closed=False,
+    deg_sql="SELECT url AS src, len(links) AS n FROM st WHERE links IS NOT NULL",
+    pre=_finished_sql("ranking/iter", f"""
+      SELECT file, line_no, {_decode_sql("url", W.COMMA_DELIMITERS)} AS url, rank,
+             list_transform(links, lambda x: {_decode_sql("x", W.COMMA_DELIMITERS)}) AS links
+      FROM ({_PARSED.replace("rank_snapshot", "last")})""")))
+
+RESUME_BAG_RANKING_FOLDER_SQL = _resumed_sql(unrolled_pagerank_sql(
+    "SELECT url AS src, unnest(links) AS dst FROM st", "SELECT url FROM st", "SELECT url, rank FROM st", closed=True,
+    deg_sql="SELECT url AS src, len(links) AS n FROM st",
+    pre=_finished_sql("data/out/pagerank_data_", f"""
+      SELECT file, line_no, {_decode_sql("split_part(line, chr(9), 1)", W.BAG_DELIMITERS)} AS url, {_BAG_RANK} AS rank,
+             list_transform({_BAG_LINKS}, lambda x: {_decode_sql("x", W.BAG_DELIMITERS)}) AS links
+      FROM last WHERE position(chr(9) IN line) > 0""")))

@@ -15,7 +15,7 @@ from linkrank.sources.textfiles import read_lines
 def test_open_job_writes_every_artifact(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "job")
-    ranks = ranking.rank_edges_open_job(spark, folder, out)
+    ranks = ranking.rank_edges_open(spark, folder, out)
     n = ranks.count()
     for k in range(0, 11):
         assert os.path.exists(os.path.join(out, "ranking", f"iter{k:02d}", "_SUCCESS"))
@@ -25,17 +25,17 @@ def test_open_job_writes_every_artifact(spark, data_root, scratch):
               result.orderBy("file", "line_no").collect()]
     assert values == sorted(values)
     with pytest.raises(Exception):
-        ranking.rank_edges_open_job(spark, folder, out)
+        ranking.rank_edges_open(spark, folder, out)
 
 
 def test_resume_from_folder_equals_straight_run(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "job")
-    straight = {r.url: r.rank for r in ranking.rank_edges_open_job(spark, folder, out).collect()}
+    straight = {r.url: r.rank for r in ranking.rank_edges_open(spark, folder, out).collect()}
     partial = os.path.join(scratch, "partial")
     os.makedirs(partial)
     os.symlink(os.path.join(out, "ranking", "iter04"), os.path.join(partial, "iter04"))
-    resumed = {r.url: r.rank for r in snapshots.resume_ranking_folder(spark, partial).collect()}
+    resumed = {r.url: r.rank for r in snapshots.resume_open_text(spark, partial).collect()}
     assert resumed.keys() == straight.keys()
     for url, value in straight.items():
         assert resumed[url] == pytest.approx(value, rel=1e-7)
@@ -126,10 +126,12 @@ def test_reach_matches_brute_force(spark):
     e = spark.createDataFrame(edges, "src string, dst string")
     sd = spark.createDataFrame(seeds, "crawl_id long, seed string, max_depth int, max_pages int")
     got = collections.defaultdict(dict)
-    for r in run_reach(sd, e).collect():
-        got[r.crawl_id][r.url] = r.depth
-    for cid, seed, md, mp in seeds:
-        assert got[cid] == _python_reach(edges, seed, md, mp), cid
+    for chunk in (1_000_000, 4):  # with 4, the hub's links are split
+        got.clear()
+        for r in run_reach(sd, e, chunk=chunk).collect():
+            got[r.crawl_id][r.url] = r.depth
+        for cid, seed, md, mp in seeds:
+            assert got[cid] == _python_reach(edges, seed, md, mp), cid
 
 
 def test_seed_reachability_on_tables_matches_brute_force(spark, data_root):

@@ -39,7 +39,7 @@ def test_resuming_twice_keeps_ids_with_delimiters(spark, scratch):
     # Made-up pages whose urls hold commas and percent signs.
     lines = ["http://a/?r=1%2C2\t1.0\thttp://b/%252F,http://a/?r=1%2C2", "http://b/%252F\t1.0\thttp://a/?r=1%2C2"]
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/iter00")
-    once = {r.url: r.rank for r in snapshots.resume_ranking_folder(spark, scratch, iterations=2).collect()}
-    again = {r.url: r.rank for r in snapshots.resume_ranking_folder(spark, scratch, iterations=3).collect()}
+    once = {r.url: r.rank for r in snapshots.resume_open_text(spark, scratch, iterations=2).collect()}
+    again = {r.url: r.rank for r in snapshots.resume_open_text(spark, scratch, iterations=3).collect()}
     assert once.keys() == again.keys() == {"http://a/?r=1,2", "http://b/%2F"}
     assert read_lines(spark, f"{scratch}/iter03").where(F.col("line").contains("1,2")).count() == 0

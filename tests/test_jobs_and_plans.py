@@ -182,16 +182,18 @@ def _plan(df):
     return "\n".join(out)
 
 
-def test_iteration_plan_reads_cached_links_without_a_shuffle(spark, data_root):
+@pytest.mark.parametrize("adaptive", ["false", "true"])
+def test_iteration_plan_reads_cached_links_without_a_shuffle(spark, data_root, adaptive):
     folder = os.path.join(data_root, "sf0.001")
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     try:
         edges = ranking.edge_list(spark, folder)
         graph = PR.prepare_graph(edges, PR.open_nodes_from_edges(edges), closed=False)
-        start = PR.initial_ranks(graph.nodes.where(F.col("out_degree") > 0)).checkpoint()
-        plan = _plan(PR.step(graph, start))
+        start = PR.initial_ranks(graph.nodes.where(F.col("out_degree") > 0))
+        ranks = PR.step(graph, start).checkpoint()
+        plan = _plan(PR.step(graph, ranks))
         graph.release()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

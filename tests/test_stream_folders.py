@@ -18,7 +18,9 @@ def _rows(df):
 def folders(spark, data_root, tmp_path_factory):
     one, many = (str(tmp_path_factory.mktemp(n)) for n in ("one", "many"))
     log = spark.read.parquet(os.path.join(data_root, "sf0.001", "crawl_log.parquet")).limit(90)
-    log.coalesce(1).write.parquet(f"{one}/crawl_log.parquet")
+    log.coalesce(1).write.parquet(f"{one}/parts")
+    part, = (f for f in os.listdir(f"{one}/parts") if f.endswith(".parquet"))
+    os.link(f"{one}/parts/{part}", f"{one}/crawl_log.parquet")
     spark.read.parquet(f"{one}/crawl_log.parquet").repartition(3).write.parquet(f"{many}/crawl_log.parquet")
     return one, many
 

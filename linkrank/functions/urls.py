@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # The crawler never fetches a URL whose whole lower-cased text ends in one of these suffixes.
 ASSET_SUFFIXES = [".css", ".js", ".gif", ".jpg", ".png", ".mp3", ".zip", ".gz"]
-ASSET_PATTERN = r".*(\.(css|js|gif|jpg|png|mp3|zip|gz))\z"
+ASSET_PATTERN = "(" + "|".join(ASSET_SUFFIXES).replace(".", r"\.") + r")\z"
 
 _ABSOLUTE = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^#]*)(#.*)?\z"
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
@@ -135,9 +135,3 @@ def resolve_url(base, href) -> Column:
     return (F.when(has_scheme & ~r_has_auth, opaque)
             .when(~has_scheme & ~b.rlike(_ABSOLUTE), F.lit(None).cast("string"))
             .otherwise(hierarchical))
-
-
-def robots_path(url) -> Column:
-    """Path (and query) of a URL for robots matching: the text after the host without any
-    fragment, with a leading '/' added when missing."""
-    return url_path(url)

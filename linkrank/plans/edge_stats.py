@@ -120,15 +120,6 @@ def approx_out_degree_quantiles(spark: SparkSession, folder: str,
     return K.approx_quantiles(degrees, "out_degree", list(quantiles), "out_degree")
 
 
-def split_edge_lines(spark: SparkSession, folder: str, valid_dir: str, quarantine_dir: str) -> None:
-    """Validation step of the edge reader: valid links to one folder, malformed lines with
-    their reason to another, both as Parquet."""
-    lines = _lines(spark, folder)
-    E.parse_edge_lines(lines).write.mode("errorifexists").parquet(valid_dir)
-    E.quarantine_edge_lines(lines).write.mode("errorifexists").parquet(quarantine_dir)
-
-
-
 # Reference SQL (DuckDB dialect) over the ``edge_lines`` table, used by the tests to check
 # the jobs above.  ``VALID_EDGES_SQL`` is the shared reading rule: a TAB and non-empty
 # first and second fields, ids kept exactly.

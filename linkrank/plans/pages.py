@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from linkrank.functions.urls import canonical_url, host_of, url_path
 from linkrank.operators import pages as P
 from linkrank.operators.robots import robots_decisions
-from linkrank.session import read_table
+from linkrank.session import read_table, scratch_path
+from linkrank.streaming.state import upsert_newer
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,13 +34,12 @@ def latest_fetch_per_url(spark: SparkSession, folder: str,
                          state_dir: str | None = None) -> DataFrame:
     """The newest fetch of every canonical url, with the number of fetches.
 
-    With ``state_dir`` the result is merged into the page-state table kept there (Parquet,
-    keyed by url): a stored row is replaced only by a newer fetch.
+    The result is merged into the page-state table kept in ``state_dir`` (Parquet, keyed by url): a
+    stored row is replaced only by a newer fetch.
     """
-    latest = P.latest_fetches(_pages(spark, folder))
-    if state_dir:
-        from linkrank.streaming.state import upsert_newer
-        upsert_newer(spark, latest, state_dir, key="url", order=["fetched_at", "page_id"])
+    state_dir = state_dir or scratch_path(spark, "page-state")
+    latest = P.latest_fetches(_pages(spark, folder)).checkpoint(eager=True)
+    upsert_newer(spark, latest, state_dir, key="url", order=["fetched_at", "page_id"])
     return latest
 
 

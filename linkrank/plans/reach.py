@@ -12,7 +12,7 @@ from linkrank.operators import pagerank as PR
 from linkrank.operators import pages as P
 from linkrank.operators.reach import reach
 from linkrank.operators.robots import robots_decisions
-from linkrank.session import read_table
+from linkrank.session import checkpoint_root, read_table, scratch_path
 from linkrank.sources.dialects import COMMA_DELIMITERS
 from linkrank.sources.edges import edges_of
 
@@ -79,20 +79,19 @@ def corpus_graph(pages: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFra
     of each canonical page; ``visitable`` urls ``(url, is_html)``: stored pages the robots rules
     allow; and each HTML page's distinct links ``(url, links)`` for its crawl record.
     """
+    checkpoint_root(pages.sparkSession)
     latest = P.latest_fetches(pages).select("url", "page_id")
     current = pages.join(latest.select("page_id"), "page_id", "left_semi")
     html = P.html_pages(current)
-    links = P.resolved_links(html).select("src", "dst").distinct()
+    # Link extraction parses every stored body; several passes follow.
+    links = P.resolved_links(html).select("src", "dst").distinct().checkpoint(eager=True)
     stored = latest.join(html.select("page_id", F.lit(True).alias("is_html")), "page_id", "left") \
         .select("url", F.coalesce("is_html", F.lit(False)).alias("is_html"))
     urls = stored.select("url", "is_html", host_of("url").alias("host"), url_path("url").alias("path"))
     visitable = robots_decisions(urls, rules).where(F.col("allowed")).select("url", "is_html")
     lists = links.groupBy(F.col("src").alias("url")).agg(F.sort_array(F.collect_list("dst"))
                                                          .alias("links"))
-    # Link extraction parses every stored body; materialise the results once for the
-    # several passes that follow.
-    return (links.checkpoint(eager=True), visitable.checkpoint(eager=True),
-            lists.checkpoint(eager=True))
+    return links, visitable.checkpoint(eager=True), lists
 
 
 def reachable_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,9 +121,10 @@ def crawl_stored_corpus(spark: SparkSession, folder: str, out_dir: str | None =
     """Crawl records for every visited HTML page: ``url<TAB>1.0<TAB>link,link,``.
 
     Ids that hold a delimiter are percent-encoded in the line.
-    Columns: ``crawl_id, seed, url, depth, line``.  With ``out_dir`` the lines are appended
-    to the crawl-record text folder there.
+    Columns: ``crawl_id, seed, url, depth, line``.  The lines are appended to the crawl-record
+    text folder ``out_dir``.
     """
+    out_dir = out_dir or scratch_path(spark, "crawl-records")
     corpus = corpus_graph(read_table(spark, folder, "web_pages"),
                           read_table(spark, folder, "robots_rules"))
     lists = corpus[2]
@@ -134,9 +134,8 @@ def crawl_stored_corpus(spark: SparkSession, folder: str, out_dir: str | None =
     line = F.concat(encoded(F.col("url")), F.lit("\t1.0\t"),
                     F.array_join(F.transform(links, lambda x: F.concat(encoded(x), F.lit(","))), ""))
     out = visits.join(lists, "url", "left").select("crawl_id", "seed", "url", "depth",
-                                                   line.alias("line"))
-    if out_dir:
-        out.select(F.col("line").alias("value")).write.mode("append").text(out_dir)
+                                                   line.alias("line")).checkpoint(eager=True)
+    out.select(F.col("line").alias("value")).write.mode("append").text(out_dir)
     return out
 
 
@@ -144,6 +143,7 @@ def rank_crawled_pages(spark: SparkSession, folder: str, from_seeds: bool = True
     """The crawl-then-rank workflow: the link graph of the stored HTML pages, limited to the
     pages reachable from the requests' seeds when ``from_seeds``, ranked with ten
     open-variant iterations.  Columns: ``url, rank, out_degree``."""
+    checkpoint_root(spark)
     pages = read_table(spark, folder, "web_pages")
     if not from_seeds:
         edges = P.resolved_links(P.html_pages(pages)).select("src", "dst").distinct()

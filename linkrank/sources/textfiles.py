@@ -1,5 +1,4 @@
-"""Plain text files: reading lines with their position, and writing lines without header or
-quoting.
+"""Plain text files: reading lines with their position.
 
 Line numbers are recovered without a global sort or a per-file window: each row's position
 inside its file block comes from ``monotonically_increasing_id`` and the block's offset is
@@ -29,18 +28,3 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return (raw.join(blocks, ["file", "block"])
             .select("file", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"),
                     "line"))
-
-
-def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists",
-                column: str = "line") -> None:
-    """Write one text line per row, no header, no quoting; compression off so files stay
-    readable by the line-oriented jobs."""
-    lines.select(F.col(column).alias("value")).write.mode(mode).text(path)
-
-
-def write_sorted_lines(lines: DataFrame, path: str, order_cols: list, mode: str = "errorifexists",
-                       column: str = "line") -> None:
-    """Write lines in a global order: a range-partitioned sort makes part files follow each
-    other in name order, so reading them in name order gives the sorted sequence."""
-    (lines.orderBy(*order_cols).select(F.col(column).alias("value"))
-     .write.mode(mode).text(path))

@@ -43,17 +43,17 @@ def _found(text: Column, kind: str) -> Column:
     return F.when(some, hits)
 
 
-def find_parts(docs: DataFrame) -> DataFrame:
+def find_parts(docs: DataFrame, row: Column | None = None) -> DataFrame:
     """One row per match: ``row``, ``doc_id``, ``kind``, ``start``, ``end``; one without kind if there is none.
 
-    ``row`` tells documents apart, even those that share a ``doc_id``.  The result is stored, so
-    that all that follows sees the same numbers and the texts are scanned once.
+    ``row`` tells documents apart, even those that share a ``doc_id``; rows are numbered if it is not given.  The
+    result is stored, so that all that follows sees the same numbers and the texts are scanned once.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "parts")
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<kind:int,nth:int,gap:bigint,size:bigint,good:boolean>>")
     every = F.concat(*[F.coalesce(_found(text, k), none) for k in KINDS])
-    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+    parts = docs.select((F.monotonically_increasing_id() if row is None else row).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                         every.alias("parts")).select("row", "doc_id", F.explode_outer("parts").alias("part")).select(
                             "row", "doc_id", "part.*")
     end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "kind").orderBy("nth"))
@@ -87,6 +87,16 @@ def link_parts(parts: DataFrame, reach: int) -> DataFrame:
     return opaque.unionByName(near(near(parts.where(kind("endpoint")), identifiers), secrets))
 
 
+def _spans(parts: DataFrame, reach: int) -> DataFrame:
+    """``row``, ``doc_id`` and ``found`` of each row that ``parts`` come from; see :func:`scan`."""
+    base = parts.where(F.col("kind").isNull() | (F.col("kind") < len(BASE)))
+    weak = parts.where(F.col("kind") >= len(BASE)).select("row", "doc_id").distinct()
+    every = (base.unionByName(link_parts(parts, reach))
+             .unionByName(weak.selectExpr("row", "doc_id", "cast(null as int) kind", "0L start", "0L end")))
+    span = F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "end"))
+    return every.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(span)).alias("found"))
+
+
 def scan(docs: DataFrame, reach: int = 400) -> DataFrame:
     """Credentials of each document of ``docs`` ``(doc_id, text)``: ``doc_id`` and ``found``, an array of
     ``(start, kind, end)`` in code points, end exclusive, in order of start, then of kind.
@@ -94,26 +104,21 @@ def scan(docs: DataFrame, reach: int = 400) -> DataFrame:
     ``kind`` is a place in :data:`KINDS`.  One row per input row.  Null or empty text: an empty array.
     Null and repeated ``doc_id`` are kept as they are.  Other columns are ignored.
     """
-    parts = find_parts(docs)
-    base = parts.where(F.col("kind").isNull() | (F.col("kind") < len(BASE)))
-    weak = parts.where(F.col("kind") >= len(BASE)).select("row", "doc_id").distinct()
-    every = (base.unionByName(link_parts(parts, reach))
-             .unionByName(weak.selectExpr("row", "doc_id", "cast(null as int) kind", "0L start", "0L end")))
-    span = F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "end"))
-    return every.groupBy("row").agg(F.first("doc_id").alias("doc_id"),
-                                    F.array_sort(F.collect_list(span)).alias("found")).drop("row")
+    return _spans(find_parts(docs), reach).drop("row")
 
 
 def redact(docs: DataFrame, reach: int = 400, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every credential that :func:`scan` finds in ``text`` replaced by ``mark``.
 
-    All columns stay.  Spans that overlap are replaced together.  Documents are matched by ``doc_id``, which should be
-    unique; a document without one stays as it is.
+    All columns stay.  Spans that overlap are replaced together.  Each row is cleaned by what its own text holds, also
+    if its ``doc_id`` is null or repeated: the rows are numbered and stored first, so that the numbers hold for both reads.
     """
-    path = scratch_path(docs.sparkSession, "found")
-    scan(docs, reach).where("size(found) > 0 and doc_id is not null").dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("_doc"), F.col("found").alias("_found")).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path).hint("merge")  # it grows with the documents
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs, path = spark.read.parquet(path), scratch_path(spark, "found")
+    _spans(find_parts(docs, F.col("_row")), reach).where("size(found) > 0").select(
+        F.col("row").alias("_of"), F.col("found").alias("_found")).write.parquet(path)
+    found = spark.read.parquet(path).hint("merge")  # it grows with the documents
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     between = lambda done, s: F.substring("text", (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
     step = lambda done, s: F.when(s["start"] < done["at"], F.struct(
@@ -121,8 +126,8 @@ def redact(docs: DataFrame, reach: int = 400, mark: str = "[secret]") -> DataFra
             F.concat(done["text"], between(done, s), F.lit(mark)).alias("text"), s["end"].alias("at")))
     clean = F.aggregate("_found", start, step, lambda done: F.concat(
         done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    return (docs.join(found, F.col("doc_id") == F.col("_doc"), "left")
-            .withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(clean)).drop("_doc", "_found"))
+    return (docs.join(found, F.col("_row") == F.col("_of"), "left")
+            .withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(clean)).drop("_row", "_of", "_found"))
 
 
 def described(spans: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from math import ceil
@@ -67,13 +68,40 @@ def _best_block(hits: list[tuple[int, bytes]], size: int, width: int) -> tuple[i
     return best
 
 
+def _separate_blocks(hits: list[tuple[int, bytes]], size: int, need: int, width: int) -> list[tuple[int, int, int]]:
+    """As many blocks with ``need`` distinct tokens as fit side by side, in order; each as in :func:`_best_block`.
+
+    Taken from the end, each block starts as late as it can, which leaves the most room for those before
+    it.  From the start, each then takes the best block in the room up to the next one.
+    """
+    starts: list[int] = []
+    inside: Counter = Counter()
+    right = len(hits) - 1
+    for left in range(len(hits) - 1, -1, -1):
+        inside[hits[left][1]] += 1
+        while hits[right][0] >= hits[left][0] + width or inside[hits[right][1]] > 1:
+            inside[hits[right][1]] -= 1
+            if not inside[hits[right][1]]:
+                del inside[hits[right][1]]
+            right -= 1
+        if len(inside) >= need:
+            starts.append(left)
+            inside.clear()
+            right = left - 1
+    out, at = [], 0
+    for end in [*reversed(starts[:-1]), len(hits)]:
+        out.append(_best_block(hits[at:end], size, width))
+        at = bisect_right(hits, out[-1][2], key=lambda hit: hit[0])
+    return out
+
+
 def scan(docs: DataFrame, containment: float = 0.8, slack: float = 1.5,
          templates: dict[str, str] | None = None) -> DataFrame:
     """License notices of each document of ``docs`` ``(doc_id, text)``.
 
     ``doc_id``, ``n_words``, ``n_phrases``, ``first_word`` and ``last_word`` (smallest and largest start of a
     phrase), ``phrase_labels``, ``notice_labels`` (arrays, sorted), ``score`` (1 for a phrase, else the
-    largest containment found) and ``blocks``: of each notice, its label, first and last word and containment.
+    largest containment found) and ``blocks``: of each notice, also of several with one label, its label, first and last word and containment.
 
     A block is any run of up to ``slack`` times a template's words; it matches if it holds at least
     ``containment`` of the template's distinct words.  Template words are ordered by how often the whole corpus
@@ -114,10 +142,12 @@ def scan(docs: DataFrame, containment: float = 0.8, slack: float = 1.5,
             own = set(order).intersection(words)
             if min(order.index(w) for w in own) + need > len(order) or len(own) < need:
                 continue
-            count, first, last = _best_block([(i, w) for i, w in enumerate(words) if w in own], len(order), width)
-            if count >= need:
-                blocks.append({"label": label, "first": first, "last": last, "containment": count / len(order)})
-                best = max(best, count / len(order))
+            hits = [(i, w) for i, w in enumerate(words) if w in own]
+            most = _best_block(hits, len(order), width)[0]
+            if most >= need:
+                blocks += [{"label": label, "first": first, "last": last, "containment": count / len(order)}
+                           for count, first, last in _separate_blocks(hits, len(order), need, width)]
+                best = max(best, most / len(order))
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None), sorted(labels),
                 sorted({b["label"] for b in blocks}), 1.0 if starts else best, blocks)
 

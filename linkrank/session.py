@@ -53,10 +53,23 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; iterative jobs need a shared folder to cut lineage")
 
 
+# Paths that scratch_path gave out in this process: the only ones that discard() removes.
+_scratch: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint folder for an intermediate table."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    _scratch.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that is no longer read; any path not from :func:`scratch_path` is an error."""
+    _scratch.remove(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, langid, licenses, neardup, neighbours, packing, passages, secrets, toxicity, warc
+from linkrank.llm import (decontaminate, fingerprints, langid, licenses, neardup, neighbours, packing, passages, secrets,
+                          toxicity, vector_codes, warc)
 from linkrank.session import read_table, scratch_path
 
 
@@ -81,3 +84,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose fingerprints differ in at most three bits."""
+    found = fingerprints.near_fingerprints(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code all embeddings with eight codebooks of sixteen entries, and sum the errors by label."""
+    coded, books = vector_codes.encode(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(str(v) for book in books for v in book.ravel().tolist()).encode()).hexdigest()
+    rows = coded.select(
+        "vec_id", "label", F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        F.aggregate("distances", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"))
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (rows.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.urls import canonical_url, host_of, url_path
+from linkrank.functions.urls import canonical_url, host_of, is_http_url, resolve_url, url_path
 from linkrank.operators import pages as P
+from linkrank.operators.redirects import follow_redirects
 from linkrank.operators.robots import robots_decisions
 from linkrank.session import read_table, scratch_path
 from linkrank.streaming.state import upsert_newer
@@ -104,6 +105,34 @@ def broken_link_report(spark: SparkSession, folder: str) -> DataFrame:
                     .otherwise(F.lit("failed")).alias("reason"), "status"))
 
 
+def resolve_redirects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Where the redirects (table ``redirects``) of every stored canonical url lead, by its newest fetch.
+
+    ``outcome``: ``stored``; ``not_stored`` if no fetch of ``final_url`` is stored; ``no_location`` if it is redirected, but not to an
+    http or https url; ``loop`` if the redirects never end.  ``status`` is that of ``final_url``'s newest fetch.  The distinct links of the stored pages are
+    written to ``out_dir`` as Parquet ``(src, dst)``, each target replaced by its final url; targets in loops stay.
+    """
+    out_dir = out_dir or scratch_path(spark, "redirected-links")
+    pages = _pages(spark, folder)
+    located = read_table(spark, folder, "redirects").select("page_id", "location")
+    newest = pages.groupBy(canonical_url("url").alias("url")).agg(
+        F.max_by(F.struct("page_id", "status", F.col("url").alias("base")), F.struct("fetched_at", "page_id")).alias("p"))
+    target = canonical_url(resolve_url("base", F.trim("location")))
+    stored = (newest.select("url", "p.*").join(located, "page_id", "left")
+              .select("url", "status", F.col("status").isin(301, 302, 303, 307, 308).alias("moved"), target.alias("target"))
+              .select("url", "status", "moved", F.when(F.col("moved") & is_http_url("target"), F.col("target")).alias("next")).checkpoint())
+    ends = follow_redirects(stored.where("next is not null").select("url", "next")).withColumn("redirected", F.lit(True)).checkpoint()
+    last = stored.select(F.col("url").alias("final_url"), F.col("status").alias("final_status"), F.col("moved").alias("final_moved"))
+    found = (stored.select("url").join(ends, "url", "left")
+             .withColumn("final_url", F.when(F.col("redirected"), F.col("final_url")).otherwise(F.col("url"))).join(last, "final_url", "left"))
+    outcome = (F.when(F.col("final_url").isNull(), "loop").when(F.col("final_status").isNull(), "not_stored")
+               .when(F.col("final_moved"), "no_location").otherwise("stored"))
+    links = P.resolved_links(pages).select("src", "dst").distinct().join(ends.select(F.col("url").alias("dst"), "final_url"), "dst", "left")
+    links.select("src", F.coalesce("final_url", "dst").alias("dst")).distinct().write.parquet(out_dir)
+    return found.select("url", outcome.alias("outcome"), "final_url",
+                        F.when(F.col("final_url").isNotNull(), F.coalesce("hops", F.lit(0))).alias("hops"), F.col("final_status").alias("status"))
+
+
 # Reference SQL (DuckDB) used by the tests.  ``_CANONICAL_PAGES`` adds ``curl``, the canonical
 # form of ``url``, to every row of ``web_pages``.
 _URL_PARTS = "'^([A-Za-z][A-Za-z0-9+.\\-]*)://([^/?#]*)([^#]*)'"

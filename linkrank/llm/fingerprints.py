@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.components import connected_components
+from linkrank.llm.components import Groups, connected_components
 from linkrank.llm.text import texts
 from linkrank.operators.joins import measured
 from linkrank.session import checkpoint_root
@@ -124,25 +124,7 @@ def visits(node: Node | int, values: np.ndarray, at: np.ndarray, own: np.ndarray
         yield from visits(node.outside, values, at[keep], (own & outer)[keep])
 
 
-class _Groups:
-    """Groups of rows that links join; ``root`` holds the smallest row of each row's group."""
-
-    def __init__(self, size: int):
-        self.root = np.arange(size)
-
-    def join(self, a: np.ndarray, b: np.ndarray) -> None:
-        while len(a):
-            x, y = self.root[a], self.root[b]
-            apart = x != y
-            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-            parent = np.arange(len(self.root))
-            np.minimum.at(parent, np.maximum(x, y), np.minimum(x, y))
-            while not np.array_equal(parent, parent[parent]):
-                parent = parent[parent]
-            self.root = parent[self.root]
-
-
-def _search(values: np.ndarray, own: np.ndarray, asking: np.ndarray, mask: int, reach: int, groups: _Groups) -> None:
+def _search(values: np.ndarray, own: np.ndarray, asking: np.ndarray, mask: int, reach: int, groups: Groups) -> None:
     """Join all of ``own`` with those of ``own`` and ``asking`` (places in ``values``) that differ in few bits."""
     node = split(values[own], mask, reach) if len(own) > _LEAF else None
     if node:
@@ -193,7 +175,7 @@ def links(prints: DataFrame) -> DataFrame:
 
     def search(rows: pa.Table) -> pa.Table:
         own, values = rows["own"].to_numpy(), rows["print"].to_numpy()
-        groups = _Groups(len(own))
+        groups = Groups(len(own))
         mask = _HALVES[int(rows["shard"][0].as_py() >= of_first_half)]
         _search(values.view(np.uint64), np.flatnonzero(own), np.flatnonzero(~own), mask, 1, groups)
         moved = np.flatnonzero(groups.root != np.arange(len(own)))

@@ -4,6 +4,9 @@ Every tree of the forest orders the documents by another part of their signature
 documents share long prefixes there, so each document's candidates are its neighbours: how deep a
 prefix must be is set by the region around it, not by a fixed band.  Candidates are confirmed on
 the full shingle sets, and groups are the connected components of the confirmed links.
+
+Neighbours join most groups.  A crowded region that still holds several groups is compared as a whole, since its
+documents may be joined by one that is nobody's neighbour: the original of many copies, for example.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.components import connected_components
+from linkrank.llm.components import Groups, connected_components
 from linkrank.llm.text import mix, shingle_hashes, texts, word_hashes
 from linkrank.session import checkpoint_root, scratch_path, shuffle_partitions
 
 TREES = 16
 LEVELS = 8  # of 16 bits each: two 64-bit halves
 MIN_DEPTH = 2  # levels that neighbours must share at least
+CROWD = 1 << 20  # shingles that one task compares with each other, about; a document counts as _EACH more
+_EACH = 512
 _SKETCH = 128  # bits that estimate the similarity of a candidate pair
 
 _rng = np.random.default_rng(11)
@@ -184,6 +189,61 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: float)
             .mapInArrow(run, "a long, b long"))
 
 
+def crowds(features: DataFrame) -> DataFrame:
+    """``(tree, high, doc_id, total)``: the documents of each region, half the levels deep, that holds more than two.
+
+    ``total`` is the work of comparing the region, as ``CROWD`` counts it.  Two documents with a similarity of 0.8 share a region of some tree in 9,998 of
+    10,000 cases.
+    """
+    rows = features.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "paths", "doc_id", "n_shingles").select(
+        "tree", F.col("paths")[F.col("tree") * 2].alias("high"), "doc_id", "n_shingles")
+    regions = rows.groupBy("tree", "high").agg(F.count("*").alias("n"), F.sum(F.col("n_shingles") + _EACH).alias("total")).where("n > 2")
+    return rows.join(regions, ["tree", "high"]).select("tree", "high", "doc_id", "total")
+
+
+def joined_sets(sets: list[np.ndarray], groups: Groups, similarity: float) -> None:
+    """Join the ``groups`` of all ``sets`` that are similar enough."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, word, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[word]
+    both = np.zeros((len(sets), len(sets)), np.float32)  # exact up to 16 million
+    for at in range(0, place.max(initial=-1) + 1, 4096):
+        here = (place >= at) & (place < at + 4096)
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[here], place[here] - at] = 1
+        both += held @ held.T
+    both = both.astype(np.int64)
+    groups.join(*np.nonzero(100 * both >= round(similarity * 100) * (sizes[:, None] + sizes[None] - both)))
+
+
+def crowd_links(crowded: DataFrame, groups: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that join the ``groups`` ``(node, component)`` within each region of ``crowded``, as all similar pairs there would.
+
+    A large region is dealt to parts, and each two parts meet in a task of their own.  A task returns at most one link for each group.
+    """
+    rows = (crowded.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("tree", "high", "doc_id", "total", F.coalesce("component", "doc_id").alias("component")))
+    several = rows.groupBy("tree", "high").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    parts = F.ceil(2 * F.col("total") / CROWD).cast("int")
+    split = (rows.join(several.select("tree", "high"), ["tree", "high"], "left_semi")
+             .withColumn("parts", F.when(F.col("total") <= CROWD, 1).otherwise(parts)).withColumn("part", F.pmod(F.hash("doc_id"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 or part <> other")
+             .select("tree", "high", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc_id", "component"))
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
+        found = Groups(len(ids))
+        _, first, of = np.unique(component, return_index=True, return_inverse=True)
+        found.join(np.arange(len(ids)), first[of])
+        before = found.root
+        joined_sets([shingle_set(t, words) for t in texts(table["text"])], found, similarity)
+        moved = np.flatnonzero((before == np.arange(len(ids))) & (found.root != before))
+        return pa.table({"a": ids[moved], "b": ids[found.root[moved]]})
+
+    return split.join(docs, "doc_id").groupBy("tree", "high", "i", "j").applyInArrow(run, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group ``docs`` ``(doc_id, text)`` whose ``words``-word shingle sets have a Jaccard
     similarity of at least ``similarity``.
@@ -194,7 +254,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
     Equal sets are joined first, so that only one document of each takes part in the search.
     Links are confirmed in two rounds: first two candidates of each document, which joins most
-    groups, then all candidates that still lie in different groups.
+    groups, then all candidates that still lie in different groups, and crowded regions that hold several groups.
 
     Texts without words link with nothing.  Rows that repeat a ``doc_id`` should have one text;
     with different ones, the document counts for each.  A null ``doc_id`` takes no part in
@@ -207,9 +267,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     some = rows.where("n_shingles > 0 and doc_id is not null")
     classes = _store(some.groupBy(*identity).agg(F.min("doc_id").alias("first"), F.count("*").alias("size")), "classes")
     firsts = some.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    pairs = _store(candidates(firsts.dropDuplicates(["doc_id"]), similarity), "candidates")
+    firsts = firsts.dropDuplicates(["doc_id"])
+    pairs = _store(candidates(firsts, similarity), "candidates")
+    crowded = _store(crowds(firsts), "crowds")
     # Often too many for a broadcast, so the texts are shuffled once, by the same plan at every size.
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowded.select("doc_id")).distinct().hint("merge")
     suspects = _store(docs.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "suspects")
 
     # For each document the smallest partner, which tends to be shared, and another one.
@@ -220,7 +282,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}"))
     apart = (pairs.join(tried, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
              .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    more = _store(confirmed(apart, suspects, words, similarity), "links")
+    more = _store(confirmed(apart, suspects, words, similarity)
+                  .unionByName(crowd_links(crowded, groups, suspects, words, similarity)), "links")
     groups = connected_components(links.unionByName(more))
 
     of_class = (classes.join(groups.withColumnRenamed("node", "first"), "first", "left")

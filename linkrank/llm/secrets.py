@@ -24,7 +24,8 @@ WEAK = {
     # A bare random string: 32 characters or more, with capitals, small letters and digits.
     "opaque": (r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{32,}+", None,
                lambda h: h.rlike("[A-Z]") & h.rlike("[a-z]") & h.rlike("[0-9]")),
-    "endpoint": (r"[a-z][a-z0-9+.-]*+://[^\s\"'<>]+", "://", lambda h: F.lit(True)),
+    # No scheme is longer; without a limit, each letter of a long run would be tried as a start of all the rest.
+    "endpoint": (r"[a-z][a-z0-9+.-]{0,31}+://[^\s\"'<>]+", "://", lambda h: F.lit(True)),
 }
 KINDS = [*BASE, *WEAK]
 
@@ -36,10 +37,12 @@ def _found(text: Column, kind: str) -> Column:
     """
     pattern, needs, good = (BASE | WEAK)[kind]
     some = text.contains(needs) if needs else text.rlike(pattern)
-    gaps = F.split(text, pattern, -1)
-    hits = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda h, i: F.struct(
-        F.lit(KINDS.index(kind)).alias("kind"), i.alias("nth"),
-        F.length(F.get(gaps, i)).cast("long").alias("gap"), F.length(h).cast("long").alias("size"), good(h).alias("good")))
+    # Both lists are made once and go side by side; there is one gap more than there are matches.
+    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+                       lambda h, gap: F.struct(h.alias("h"), F.length(gap).cast("long").alias("gap")))
+    hits = F.transform(F.filter(pairs, lambda p: p["h"].isNotNull()), lambda p, i: F.struct(
+        F.lit(KINDS.index(kind)).alias("kind"), i.alias("nth"), p["gap"].alias("gap"), F.length(p["h"]).cast("long").alias("size"),
+        good(p["h"]).alias("good")))
     return F.when(some, hits)
 
 
@@ -116,16 +119,21 @@ def redact(docs: DataFrame, reach: int = 400, mark: str = "[secret]") -> DataFra
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "numbered")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     docs, path = spark.read.parquet(path), scratch_path(spark, "found")
-    _spans(find_parts(docs, F.col("_row")), reach).where("size(found) > 0").select(
-        F.col("row").alias("_of"), F.col("found").alias("_found")).write.parquet(path)
+    in_order = Window.partitionBy("row").orderBy("start", "end")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (_spans(find_parts(docs, F.col("_row")), reach).select("row", F.explode("found").alias("span")).select("row", "span.start", "span.end")
+             .withColumn("apart", F.coalesce(F.col("start") >= before, F.lit(True)).cast("int"))
+             .withColumn("nth", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("row", "nth").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    spans.groupBy(F.col("row").alias("_of")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_found")).write.parquet(path)
     found = spark.read.parquet(path).hint("merge")  # it grows with the documents
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    between = lambda done, s: F.substring("text", (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
-    step = lambda done, s: F.when(s["start"] < done["at"], F.struct(
-        done["text"].alias("text"), F.greatest(done["at"], s["end"]).alias("at"))).otherwise(F.struct(
-            F.concat(done["text"], between(done, s), F.lit(mark)).alias("text"), s["end"].alias("at")))
-    clean = F.aggregate("_found", start, step, lambda done: F.concat(
-        done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
+
+    # What lies before, between and after the spans, joined by marks.  The text is taken apart once, so that no piece is counted out anew.
+    edge = lambda start, end: F.array(F.struct(F.lit(start).cast("long").alias("start"), F.lit(end).cast("long").alias("end")))
+    whole = F.array(F.struct(F.split("text", "").alias("chars"), F.concat(edge(0, 0), "_found").alias("left"),
+                             F.concat("_found", edge(2**31 - 1, 0)).alias("right")))
+    clean = F.transform(whole, lambda w: F.array_join(F.zip_with(w["left"], w["right"], lambda a, b: F.array_join(
+        F.slice(w["chars"], (a["end"] + 1).cast("int"), (b["start"] - a["end"]).cast("int")), "")), mark))[0]
     return (docs.join(found, F.col("_row") == F.col("_of"), "left")
             .withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(clean)).drop("_row", "_of", "_found"))
 

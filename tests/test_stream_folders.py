@@ -32,6 +32,22 @@ def test_part_files_give_the_same_table(spark, folders, job):
     assert one == many and one
 
 
+def test_hours_close_once_and_leave_the_state(spark, data_root, tmp_path):
+    log = spark.read.parquet(os.path.join(data_root, "sf0.01", "crawl_log.parquet"))
+    middle = log.selectExpr("median(unix_micros(recorded_at)) m").first().m
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    early = F.unix_micros("recorded_at") <= middle
+    held = []
+    for part in (log.where(early), log.where(~early)):
+        part.repartition(5).write.mode("append").parquet(f"{folder}/crawl_log.parquet")  # files in no order of arrival
+        got = _rows(S.stream_pages_per_host_hourly(spark, folder, out))
+        held.append(S.open_hours(spark, f"{out}/_progress").select("closes").distinct().count())
+    closed = spark.read.parquet(f"{out}/closed")
+    assert got == _rows(S.stream_pages_per_host_hourly(spark, os.path.join(data_root, "sf0.01")))
+    assert set(_rows(closed)) <= set(got) and closed.count() == closed.select("window_start", "host").distinct().count() > 0
+    assert max(held) <= 9  # seven hours after the newest fetch, and at most the day's last ones
+
+
 def test_ranking_stream_over_part_files(spark, folders):
     one, many = ({r.url: r.rank for r in S.stream_rank_crawl_log(spark, f, iterations=2).collect()} for f in folders)
     assert one.keys() == many.keys() and all(abs(one[u] - many[u]) < 1e-9 for u in one)

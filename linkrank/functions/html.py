@@ -51,3 +51,20 @@ def link_references(html) -> Column:
     found = F.transform(tags, lambda t: F.coalesce(
         _reference(t, "a|area|link", "href"), _reference(t, "img|frame|iframe|embed", "src")))
     return F.transform(F.filter(found, lambda v: v.isNotNull()), _clean)
+
+
+_SKIPPED = r"<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>])" + _INSIDE + r">.*?(?:</\1\s*>|\z)"
+_ANCHOR_TAG = r"(</?a(?=[\s/>])" + _INSIDE + ">)"
+_ANCHOR = "\x01"  # stands before each anchor tag while a body is taken apart
+
+
+def anchor_texts(html) -> Column:
+    """``(href, text)`` of every ``a`` tag with an ``href``: what follows it up to the next ``a`` tag, opening or closing.
+
+    Other tags vanish, ``&amp;`` becomes ``&``, and white space is one space between words.  Texts may be empty.
+    """
+    bare = F.regexp_replace(F.translate(_col(html), _ANCHOR, ""), rf"(?is){_SKIPPED}|{_ANCHOR_TAG.replace('(', '(?<kept>', 1)}|</?[a-z]{_INSIDE}>", "${kept}")
+    pieces = F.filter(F.split(F.regexp_replace(bare, f"(?is){_ANCHOR_TAG}", f"{_ANCHOR}$1"), _ANCHOR), lambda p: p.rlike(r"(?i)^<a[\s/>]"))
+    text = lambda p: F.trim(F.regexp_replace(F.replace(F.regexp_replace(p, f"(?is)^{_ANCHOR_TAG}", ""), F.lit("&amp;"), F.lit("&")), r"[ \t\r\n\f]+", " "))
+    found = F.transform(pieces, lambda p: F.struct(_clean(_reference(p, "a", "href")).alias("href"), text(p).alias("text")))
+    return F.filter(found, lambda a: a["href"].isNotNull())

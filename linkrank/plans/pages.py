@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.html import anchor_texts
 from linkrank.functions.urls import canonical_url, host_of, is_http_url, resolve_url, url_path
 from linkrank.operators import pages as P
 from linkrank.operators.redirects import follow_redirects
@@ -133,6 +134,15 @@ def resolve_redirects(spark: SparkSession, folder: str, out_dir: str | None = No
                         F.when(F.col("final_url").isNotNull(), F.coalesce("hops", F.lit(0))).alias("hops"), F.col("final_status").alias("status"))
 
 
+def index_anchor_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What pages call each other: for every url and text of a link to it, the number of distinct pages with such a link."""
+    anchors = (_pages(spark, folder).where("html is not null")
+               .select("url", canonical_url("url").alias("page"), F.explode(anchor_texts("html")).alias("a")).where("a.text <> ''")
+               .select("page", "a.text", resolve_url(F.col("url"), F.col("a.href")).alias("target")))
+    return (anchors.select("page", "text", canonical_url("target").alias("url")).where(is_http_url("url"))
+            .groupBy("url", "text").agg(F.count_distinct("page").alias("pages")))
+
+
 # Reference SQL (DuckDB) used by the tests.  ``_CANONICAL_PAGES`` adds ``curl``, the canonical
 # form of ``url``, to every row of ``web_pages``.
 _URL_PARTS = "'^([A-Za-z][A-Za-z0-9+.\\-]*)://([^/?#]*)([^#]*)'"

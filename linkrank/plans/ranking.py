@@ -9,11 +9,12 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.urls import host_of
 from linkrank.operators import pagerank as PR
+from linkrank.operators.hits import hubs_and_authorities
 from linkrank.session import read_table, scratch_path, shuffle_partitions
 from linkrank.sources import dialects as W
 from linkrank.sources.edges import edges_with_identity, quarantine_edge_lines
@@ -234,6 +235,26 @@ def top_ranked_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFram
                     F.coalesce("in_links", F.lit(0)).cast("long").alias("in_links")))
 
 
+def explain_page_ranks(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
+    """The ``top`` referrers that give each linked url most of its rank, and that rank after the last iteration.
+
+    What all referrers give, with the constant term, is the rank.  Shares are compared to nine decimals, ties go to the smaller url.
+    """
+    edges = edge_list(spark, folder)
+    ranks = open_ranking(edges, PR.ITERATIONS - 1).select(F.col("url").alias("src"), (PR.DAMPING * F.col("rank") / F.col("out_degree")).alias("share"))
+    given = (edges.groupBy("src", "dst").agg(F.count("*").alias("times")).join(ranks, "src")
+             .select(F.col("dst").alias("url"), F.col("src").alias("referrer"), (F.col("times") * F.col("share")).alias("contribution")).checkpoint())
+    order = Window.partitionBy("url").orderBy(F.desc(F.round("contribution", 9)), "referrer")
+    total = given.groupBy("url").agg((PR.teleport(PR.DAMPING) + F.sum("contribution")).alias("rank"))
+    return (given.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top).join(total, "url")
+            .select("url", "position", "referrer", "contribution", "rank"))
+
+
+def rank_hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every url's score as a hub, which points to good pages, and as an authority, which good hubs point to."""
+    return hubs_and_authorities(edge_list(spark, folder).select("src", "dst").distinct())
+
+
 def host_rank_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total and largest open-variant rank per host, with the number of ranked pages."""
     ranks = open_ranking(edge_list(spark, folder))
@@ -408,3 +429,21 @@ RANK_FROM_SEEDS_SQL = unrolled_pagerank_sql(
            FROM (SELECT unnest(string_split(seeds, ',')) AS x FROM crawl_seeds))""") + """
 SELECT url, rank, url IN (SELECT url FROM seed) AS is_seed FROM r10 WHERE rank > 0
 """
+
+EXPLAIN_PAGE_RANKS_SQL = OPEN_EDGE_RANKS_SQL + """,
+g AS (SELECT e.dst AS url, e.src AS referrer, 0.85::DOUBLE * count(*) * any_value(r9.rank) / any_value(deg.n) AS contribution
+      FROM e JOIN r9 ON r9.url = e.src JOIN deg ON deg.src = e.src GROUP BY e.dst, e.src)
+SELECT url, row_number() OVER (PARTITION BY url ORDER BY round(contribution, 9) DESC, referrer)::INT AS position, referrer, contribution, r10.rank
+FROM g JOIN r10 USING (url) QUALIFY position <= 5
+"""
+
+_HITS_ROUNDS = "".join(f""",
+a{k} AS MATERIALIZED (SELECT e.dst AS url, sum(h.s) AS s FROM e JOIN h{k - 1} h ON h.url = e.src GROUP BY e.dst),
+g{k} AS MATERIALIZED (SELECT e.src AS url, sum(a.s) AS s FROM e JOIN a{k} a ON a.url = e.dst GROUP BY e.src),
+h{k} AS MATERIALIZED (SELECT url, s / (SELECT sqrt(sum(s * s)) FROM g{k}) AS s FROM g{k})""" for k in range(1, 11))
+RANK_HUBS_AND_AUTHORITIES_SQL = f"""
+WITH e AS MATERIALIZED (SELECT DISTINCT src, dst FROM ({_VALID_EDGES})),
+h0 AS (SELECT src AS url, 1.0::DOUBLE AS s FROM e UNION SELECT dst, 1.0::DOUBLE FROM e){_HITS_ROUNDS}
+SELECT h0.url, coalesce(h10.s, 0) AS hub, coalesce(a10.s / (SELECT sqrt(sum(s * s)) FROM a10), 0) AS authority
+FROM h0 LEFT JOIN h10 ON h10.url = h0.url LEFT JOIN a10 ON a10.url = h0.url
+"""

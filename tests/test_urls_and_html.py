@@ -1,13 +1,14 @@
 """URL canonical form, RFC 3986 resolution and link extraction, checked against Python's
 standard library on made-up inputs."""
 
+import os
 import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
-from linkrank.functions.html import link_references
+from linkrank.functions.html import anchor_texts, link_references
 from linkrank.functions.urls import canonical_url, host_of, is_asset, resolve_url
 
 
@@ -94,3 +95,42 @@ def test_extraction_matches_html_parser(spark):
         p.feed(body)
         p.close()
         assert got[i] == sorted(set(p.out)), body
+
+
+class Anchors(HTMLParser):
+    """``(href, text)`` of each link with a text, by Python's parser."""
+
+    def __init__(self, html):
+        super().__init__(convert_charrefs=False)
+        self.found, self.open = [], None
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a":
+            href = next((v or "" for k, v in attrs if k == "href"), None)
+            self.open = None if href is None else [href.strip(), ""]
+            self.found += [self.open] if self.open else []
+
+    def handle_endtag(self, tag):
+        self.open = None if tag == "a" else self.open
+
+    def handle_data(self, data):
+        if self.open and self.cdata_elem is None:
+            self.open[1] += data
+
+    def handle_entityref(self, name):
+        self.handle_data("&" if name == "amp" else f"&{name};")
+
+    def handle_charref(self, name):
+        self.handle_data(f"&#{name};")
+
+
+def test_anchor_texts_match_a_parser(spark, data_root):
+    made_up = ["<a href=x>one <b>bold</b>\n two</a> after <a href='y'>un<!-- no -->closed &amp; more<A HREF=z title='<a href=q>'>z</a>",
+               "<script>var a = '<a href=s>t</a>';</script><a name=n>none</a><abbr>no</abbr><a href=p> </a>", "", "no links"]
+    bodies = made_up + [r.html for r in spark.read.parquet(os.path.join(data_root, "sf0.01", "web_pages.parquet")).where("html is not null").collect()]
+    table = spark.createDataFrame(list(enumerate(bodies)), "id int, html string")
+    got = {r.id: [tuple(a) for a in r.found] for r in table.select("id", anchor_texts("html").alias("found")).collect()}
+    for k, html in enumerate(bodies):
+        assert got[k] == [(href, " ".join(text.split())) for href, text in Anchors(html).found], html[:500]

@@ -9,27 +9,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.text import plain, shingle_hashes, texts, word_hashes
+from linkrank.llm.text import plain, running_fingerprints, shingle_hashes, texts, word_hashes
+from linkrank.operators.joins import measured
 from linkrank.session import scratch_path
 
 SEED = 6     # words
 WINDOW = 12  # of so many consecutive seeds, at least one is kept: 17 shared words share a seed
+AROUND = 16  # words before and after a seed that make its context: 50 shared words hold a kept seed with all of it
 GAP = 30     # most words between two matches of a passage
 GAP_COST = 0.1  # for each word skipped on either side
 JUMP = 4     # most words changed, added or left out at once when a passage is extended
 AGAIN = 4    # words that must agree after such a change
 
 
-def seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The kept seeds of a text, and the first and last place of each."""
-    h = shingle_hashes(word_hashes(plain(text or b"")), SEED)
+def seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The kept seeds of a text, the first and last place of each, and the fingerprint of the first one's context (0 at an end of the text)."""
+    words = word_hashes(plain(text or b""))
+    h = shingle_hashes(words, SEED)
     if len(h) > WINDOW:
         at = np.unique(np.lib.stride_tricks.sliding_window_view(h, WINDOW).argmin(axis=1) + np.arange(len(h) - WINDOW + 1))
     else:
         at = np.arange(len(h))[np.argsort(h)[:1]] if len(h) else np.zeros(0, np.int64)
     kept, first = np.unique(h[at], return_index=True)
     last = len(at) - 1 - np.unique(h[at][::-1], return_index=True)[1]
-    return kept, at[first], at[last]
+    context, start = running_fingerprints(words, SEED + 2 * AROUND), at[first] - AROUND
+    whole = (start >= 0) & (start < len(context))
+    around = np.zeros(len(kept), np.uint64)
+    around[whole] = context[start[whole]]
+    return kept, at[first], at[last], around
 
 
 def chains(here: np.ndarray, there: np.ndarray) -> list[list[tuple[int, int, int]]]:
@@ -137,8 +144,9 @@ def repeated_passages(docs: DataFrame, least: int = 50, likeness: float = 0.8) -
     """Passages of at least ``least`` words that a document of ``docs`` ``(doc_id, text)`` shares with an earlier one.
 
     ``doc_id``, ``start``, ``end`` (words, end exclusive), ``source_id``, ``source_start``, ``source_end`` and ``same`` (words that
-    agree, at least ``likeness`` of the longer side).  The earlier document is the one with the smallest id that has the passage's seeds,
-    so a passage in thousands of documents gives one row for each, not one for each pair.
+    agree, at least ``likeness`` of the longer side).  The earlier documents are those with the smallest ids that have the passage's seeds, and
+    those that have them in the same context: so a passage is also found if older documents only hold parts of it, and one
+    in thousands of documents gives a few rows for each, not one for each pair.
 
     Words are runs of letters and digits, lower-cased.  Null or repeated ids: null ids take no part; of rows that repeat an
     id, one is used.  Texts without words share nothing.  Other columns are ignored.
@@ -153,17 +161,26 @@ def repeated_passages(docs: DataFrame, least: int = 50, likeness: float = 0.8) -
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.zeros(0, np.uint64), *[s[0] for s in found]]).view(np.int64)),
                  pa.array(np.repeat(b.column(0).to_numpy(), sizes)),
-                 *[pa.array(np.concatenate([np.zeros(0, np.int64), *[s[k] for s in found]]).astype(np.int32)) for k in (1, 2)]],
-                ["seed", "doc_id", "at", "until"])
-
-    every = docs.mapInArrow(kept, "seed long, doc_id long, at int, until int")
-    # The first document with a seed; a partial aggregate, so a seed in every document costs a row for each task.
-    firsts = every.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"),
-                                       F.min_by(F.struct("at", "until"), "doc_id").alias("source")).where("source_id < last").drop("last")
-    shared = (every.join(firsts, "seed").where("doc_id > source_id").groupBy("doc_id", "source_id")
-              .agg(F.collect_list("at").alias("here"), F.collect_list("source.at").alias("there"),
-                   F.max(F.least(F.col("until") - F.col("at"), F.col("source.until") - F.col("source.at"))).alias("repeats"))
-              # One seed alone is chance, unless both texts repeat it over a stretch.
+                 *[pa.array(np.concatenate([np.zeros(0, np.int64), *[s[k] for s in found]]).astype(np.int32)) for k in (1, 2)],
+                 pa.array(np.concatenate([np.zeros(0, np.uint64), *[s[3] for s in found]]).view(np.int64))],
+                ["seed", "doc_id", "at", "until", "context"])
+
+    every = docs.mapInArrow(kept, "seed long, doc_id long, at int, until int, context long")
+    def first(rows: DataFrame, key: str) -> DataFrame:
+        """The first document with a key; a partial aggregate, so a key in every document costs a row for each task."""
+        return rows.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"),
+                                     F.min_by(F.struct("at", "until"), "doc_id").alias("source")).where("source_id < last").drop("last")
+
+    # Few seeds are in more than one document, and only those go on.
+    known = measured(every.join(first(every, "seed"), "seed"), "shared-seeds")
+    own = known.where("context <> 0").select("context", "doc_id", "at", "until")
+    repeats = F.least(F.col("until") - F.col("at"), F.col("source.until") - F.col("source.at"))
+    columns = ["doc_id", "source_id", "at", "source"]
+    matches = known.select(*columns, repeats.alias("repeats")).unionByName(
+        own.join(first(own, "context"), "context").select(*columns, F.greatest(repeats, F.lit(SEED + 2 * AROUND)).alias("repeats")))
+    shared = (matches.where("doc_id > source_id").groupBy("doc_id", "source_id")
+              .agg(F.collect_list("at").alias("here"), F.collect_list("source.at").alias("there"), F.max("repeats").alias("repeats"))
+              # One seed alone is chance, unless its context agrees too or both texts repeat it over a stretch.
               .where((F.size("here") > 1) | (F.col("repeats") >= least - 2 * (SEED + WINDOW))))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

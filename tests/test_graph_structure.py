@@ -206,3 +206,42 @@ def test_updated_ranking_equals_a_full_one(spark, data_root, tmp_path):
     whole = read_table(spark, folder, "crawl_log")
     again = crawl.update_crawl_ranking(f"{out}/updated", whole, whole, f"{out}/again")
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in spark.read.parquet(f"{out}/updated").collect()}
+
+
+def modularity(links, group):
+    """Of a grouping of hosts; ``links`` are pairs of hosts."""
+    total, ends = len(links), {}
+    for a, b in links:
+        for x in (a, b):
+            ends[group[x]] = ends.get(group[x], 0) + 1
+    return sum(group[a] == group[b] for a, b in links) / total - sum((n / (2 * total)) ** 2 for n in ends.values())
+
+
+def test_planted_communities_are_found(spark, tmp_path):
+    r = random.Random(5)
+    hosts = [f"h{k:02}.test" for k in range(60)]  # host k belongs to group k % 5
+    pairs = {(a, b) for a in hosts for b in hosts if a != b and r.random() < (0.5 if int(a[1:3]) % 5 == int(b[1:3]) % 5 else 0.03)}
+    pairs |= {("hub.test", h) for h in hosts}
+    links = [(f"http://{a}/", f"http://{b}/") for a, b in sorted(pairs)]
+    alone = [("http://alone.test/", "http://alone.test/x")]
+    got = structure.host_communities(spark, graph(spark, tmp_path, links + alone + links[:9])).collect()
+    found = {g.host: g for g in got}
+    assert len(got) == 62 and (found["alone.test"].community, found["alone.test"].hosts, found["alone.test"].inner_share) == ("alone.test", 1, None)
+    assert all(found[h].community == hosts[int(h[1:3]) % 5] for h in hosts)
+    for h in ("h07.test", "hub.test"):
+        near = [b if a == h else a for a, b in pairs if h in (a, b)]
+        assert found[h].inner_share == pytest.approx(sum(found[b].community == found[h].community for b in near) / len(near))
+
+
+def test_communities_of_random_links_beat_single_moves(spark, tmp_path):
+    pairs = sorted({(a, b) for a, b in random_links(8, 40, 90) if a != b})
+    folder = graph(spark, tmp_path, [(f"http://{a}.test/", f"http://{b}.test/") for a, b in pairs])
+    group = {g.host[:-5]: g.community for g in structure.host_communities(spark, folder).collect()}
+    reached = modularity(pairs, group)
+    assert reached > 0.3
+    assert all(modularity(pairs, group | {n: other}) < reached + 0.02 for n in group for other in set(group.values()))
+
+
+def test_no_links_no_communities(spark, tmp_path):
+    spark.createDataFrame([], "file string, line_no long, line string").write.parquet(f"{tmp_path}/edge_lines.parquet")
+    assert structure.host_communities(spark, str(tmp_path)).count() == 0

@@ -15,6 +15,7 @@ from linkrank.session import scratch_path
 
 SEED = 6     # words
 WINDOW = 12  # of so many consecutive seeds, at least one is kept: 17 shared words share a seed
+FIRST = 2    # a seed is kept, whatever stands around it, if its word at this place has the smallest hash
 AROUND = 16  # words before and after a seed that make its context: 50 shared words hold a kept seed with all of it
 GAP = 30     # most words between two matches of a passage
 GAP_COST = 0.1  # for each word skipped on either side
@@ -27,7 +28,11 @@ def seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     words = word_hashes(plain(text or b""))
     h = shingle_hashes(words, SEED)
     if len(h) > WINDOW:
-        at = np.unique(np.lib.stride_tricks.sliding_window_view(h, WINDOW).argmin(axis=1) + np.arange(len(h) - WINDOW + 1))
+        windows = np.lib.stride_tricks.sliding_window_view
+        always = windows(words, SEED).argmin(axis=1) == FIRST
+        # Where no such seed is near, the one with the smallest hash is kept.
+        order = np.where(always, np.uint64(0), h)
+        at = np.union1d(np.flatnonzero(always), windows(order, WINDOW).argmin(axis=1) + np.arange(len(h) - WINDOW + 1))
     else:
         at = np.arange(len(h))[np.argsort(h)[:1]] if len(h) else np.zeros(0, np.int64)
     kept, first = np.unique(h[at], return_index=True)
@@ -140,13 +145,29 @@ def align(x: np.ndarray, y: np.ndarray, a: int, b: int, likeness: float) -> tupl
     return best
 
 
+def further_places(x: np.ndarray, y: np.ndarray, found: list[tuple[int, int]], done: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Where else in ``x`` the passages ``found`` in ``y`` stand: starts of chains of all their seeds, outside of the words that are ``done``."""
+    inside = np.zeros(len(y), bool)
+    for r, s in found:
+        inside[r:s - SEED + 1] = True
+    at_y = np.flatnonzero(inside)
+    kept, first = np.unique(shingle_hashes(y, SEED)[at_y], return_index=True)
+    own = shingle_hashes(x, SEED)
+    match = np.minimum(np.searchsorted(kept, own), len(kept) - 1)
+    here = np.flatnonzero((kept[match] == own) & ~done[:len(own)])
+    if len(here) < 2:
+        return []
+    return sorted(c[0][:2] for c in chains(here, at_y[first[match[here]]]) if c[-1][0] + c[-1][2] - c[0][0] + 2 * (SEED + JUMP) >= least)
+
+
 def repeated_passages(docs: DataFrame, least: int = 50, likeness: float = 0.8) -> DataFrame:
     """Passages of at least ``least`` words that a document of ``docs`` ``(doc_id, text)`` shares with an earlier one.
 
     ``doc_id``, ``start``, ``end`` (words, end exclusive), ``source_id``, ``source_start``, ``source_end`` and ``same`` (words that
     agree, at least ``likeness`` of the longer side).  The earlier documents are those with the smallest ids that have the passage's seeds, and
     those that have them in the same context: so a passage is also found if older documents only hold parts of it, and one
-    in thousands of documents gives a few rows for each, not one for each pair.
+    in thousands of documents gives a few rows for each, not one for each pair.  Where a passage stands several times in a document,
+    each place has its row.
 
     Words are runs of letters and digits, lower-cased.  Null or repeated ids: null ids take no part; of rows that repeat an
     id, one is used.  Texts without words share nothing.  Other columns are ignored.
@@ -212,14 +233,20 @@ def repeated_passages(docs: DataFrame, least: int = 50, likeness: float = 0.8) -
             out = []
             for doc, source, starts, text, other in zip(*[c.to_pylist() for c in b.columns[:3]], texts(b.column(3)), texts(b.column(4)), strict=True):
                 x, y = word_hashes(plain(text)), word_hashes(plain(other))
-                done: list[tuple[int, int]] = []
-                for a, c in sorted(zip(starts[::2], starts[1::2], strict=True)):
-                    if any(p <= a < q for p, q in done):
-                        continue
-                    p, q, r, s, same = align(x, y, a, c, likeness)
-                    done.append((p, q))
-                    if min(q - p, s - r) >= least:
-                        out.append((doc, p, q, source, r, s, same))
+                done, found = np.zeros(len(x), bool), []
+
+                def look(places: list[tuple[int, int]]) -> None:
+                    for a, c in places:
+                        if not done[a]:
+                            p, q, r, s, same = align(x, y, a, c, likeness)
+                            done[p:q] = True
+                            if min(q - p, s - r) >= least:
+                                found.append((doc, p, q, source, r, s, same))
+
+                look(sorted(zip(starts[::2], starts[1::2], strict=True)))
+                if found:
+                    look(further_places(x, y, [f[4:6] for f in found], done, least))
+                out += found
             columns = list(zip(*out, strict=True)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 

@@ -28,11 +28,11 @@ Plan shape, chosen so that the edges are shuffled once, never per iteration:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.operators.joins import measured
@@ -120,6 +120,7 @@ def step(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """One iteration: ``(url, rank)`` in; ``(url, rank, out_degree, salts)`` for every node out.
 
     Ranks from an earlier iteration carry what their nodes need to send, which saves a join.
+    Nodes with a column ``previous`` keep it, so that a caller can compare.
     """
     d = graph.damping
     if "salts" not in ranks.columns:
@@ -137,8 +138,9 @@ def step(graph: RankGraph, ranks: DataFrame) -> DataFrame:
         inbound, F.col("url") == F.col("dst"), "left")
     s = F.col("inbound") if graph.closed else F.coalesce(F.col("inbound"), F.lit(0.0))
     base = F.lit(teleport(d)) * F.col("jump") if "jump" in graph.nodes.columns else F.lit(teleport(d))
+    kept = [c for c in ("previous", "jump") if {"previous", c} <= set(graph.nodes.columns)]
     return joined.select("url", (base + F.lit(d) * s).alias("rank"), "out_degree",
-                         "salts")
+                         "salts", *kept)
 
 
 def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = ITERATIONS,
@@ -168,18 +170,23 @@ def iterate_until(graph: RankGraph, ranks: DataFrame, tolerance: float = 1e-6,
                   max_iterations: int = 200) -> tuple[DataFrame, int]:
     """Iterate until the largest absolute change over urls in both iterations is below
     ``tolerance``, or ``max_iterations`` is reached.  Returns the ranks and the count run."""
+    # The ranks of an iteration hold every node, so they stand in for the nodes of the next one.
+    # That puts each node's old and new rank into one row, and the change needs no join.
+    nodes = graph.nodes.join(ranks.select("url", F.col("rank").alias("previous")), "url", "left")
     current = ranks
     done = 0
     for k in range(1, max_iterations + 1):
-        nxt = step(graph, current).checkpoint(eager=True)
-        change = (nxt.alias("n").join(current.alias("c"), "url")
-                  .agg(F.max(F.abs(F.col("n.rank") - F.col("c.rank"))).alias("m"))
-                  .first()["m"])
-        current = nxt
+        change = Observation()
+        current = (step(replace(graph, nodes=nodes), current)
+                   .observe(change, F.max(F.abs(F.col("rank") - F.col("previous"))).alias("largest"))
+                   .checkpoint(eager=True))
         done = k
-        if change is not None and change < tolerance:
+        largest = change.get["largest"]
+        if largest is not None and largest < tolerance:
             break
-    return current.drop("salts"), done
+        current = current.drop("previous")
+        nodes = current.withColumnRenamed("rank", "previous")
+    return current.select("url", "rank", "out_degree"), done
 
 
 def open_nodes_from_edges(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.text import plain, running_fingerprints, texts, word_hashes
 
-ITEMS_AT_ONCE = 50_000  # benchmark items that every task receives in one pass over the documents
+# What every task receives of the benchmark in one pass over the documents, about; a longer item goes alone.
+ITEMS_AT_ONCE = 50_000
+BYTES_AT_ONCE = 32 << 20
 
 
 def tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -31,8 +33,9 @@ def tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int
             out += [free, running_fingerprints(words, size)[free]]
         return out
 
-    found = []
+    found: list[tuple[int, int, int]] = []
     while True:
+        before = len(found)
         low, high = least - 1, min(len(item), len(text))
         while low < high:
             size = (low + high + 1) // 2
@@ -49,7 +52,7 @@ def tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int
                     found.append((int(i), int(j), low))
                     taken[0][i:i + low] = taken[1][j:j + low] = True
                     break
-        if not found:
+        if len(found) == before:  # the fingerprints agreed by chance
             return found
 
 
@@ -60,13 +63,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float
     (item start, document start and length, in words).  Words are runs of letters and digits, lower-cased.
 
     A document is compared with the items that share ``least`` consecutive words with it.  The benchmark is sent to
-    the tasks in blocks of items, so its size is not limited and the documents are not shuffled.
+    the tasks in blocks of bounded size, so it may be of any size, and the documents are not shuffled but read once for each block.
 
     Items with fewer than ``least`` words are left out, as are null texts.  Rows that repeat an id are compared
     each.  Other columns are ignored.
     """
     items = benchmark.where("text is not null").selectExpr("cast(item_id as long) item_id", "text")
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(1, -(-size["items"] // ITEMS_AT_ONCE), -(-size["bytes"] // BYTES_AT_ONCE))
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     parts = []
     for k in range(blocks):

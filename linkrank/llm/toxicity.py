@@ -90,9 +90,14 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 12_000, terms: int =
     """Learn from ``labels`` ``(doc_id, toxic)`` of ``docs`` ``(doc_id, text)``; count how common terms are in all ``docs``.
 
     At most about ``examples`` labelled documents are used, chosen by a hash of their id.  Their number bounds
-    the index that every task receives.  Rows without a label are left out; without labels, all scores are 0.5.
+    the index that every task receives.  Labels other than 0 and 1 are left out; of a document's labels, the largest counts.
+    Without labels, all scores are 0.5.
+
+    ``terms`` bounds the vectors: the most telling n-grams of toxic examples are their dimensions, since over all
+    words the nearest examples are those on the same subject, toxic or not.
     """
-    labels = labels.where("toxic is not null").selectExpr("cast(doc_id as long) doc_id", "cast(toxic as long) toxic")
+    labels = (labels.selectExpr("cast(doc_id as long) doc_id", "cast(toxic as long) toxic").where("toxic in (0, 1)")
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     share = min(1.0, examples / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     # The number of examples bounds the broadcast.

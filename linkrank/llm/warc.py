@@ -18,6 +18,7 @@ from linkrank.session import checkpoint_root, scratch_path
 
 MAGIC = "WARC/1."
 _END = "\r\n\r\n"
+STRETCH = 1 << 22  # bytes of an archive that are matched with its records at once
 
 
 def base32_sha1(data: Column) -> Column:
@@ -189,14 +190,14 @@ def _joined(spark: SparkSession, path: str, cut: DataFrame) -> DataFrame:
     files = cut.select("file").distinct()
     pieces = _located(_pieces(spark, path).join(files, "file", "left_semi"))
     last = pieces.groupBy("file").agg(F.max("after").alias("end"))
-    # A piece belongs to the latest record that starts at or before it.
-    marks = cut.select("file", "offset", F.col("offset").alias("record"),
-                       (F.col("offset") + F.col("span")).alias("until"))
-    order = Window.partitionBy("file").orderBy("offset")
-    owned = (pieces.join(marks, ["file", "offset"], "left")
-             .withColumn("until", F.last("until", True).over(order))
-             .withColumn("record", F.last("record", True).over(order))
-             .where("offset < until"))
+    # The pieces of a record lie between its offset and its end.  Both sides are matched by stretches of
+    # the file, so that no task gets the text of a whole archive.
+    stretch = lambda offset: F.floor(offset / STRETCH)
+    end = F.col("offset") + F.col("span")
+    marks = cut.select("file", F.col("offset").alias("record"), end.alias("until"),
+                       F.explode(F.sequence(stretch(F.col("offset")), stretch(end))).alias("stretch"))
+    owned = (pieces.withColumn("stretch", stretch(F.col("offset"))).join(marks, ["file", "stretch"])
+             .where("record <= offset and offset < until"))
     texts = owned.groupBy("file", F.col("record").alias("offset")).agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("offset", "value"))), lambda x: x["value"]), MAGIC).alias("value"))
     payload = _payload(F.col("value"), F.col("head_bytes"), F.col("span"))

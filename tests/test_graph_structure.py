@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import links as L
+from linkrank.operators import neighbourhoods as N
 from linkrank.plans import crawl, pages, structure
 from linkrank.session import read_table, scratch_path
 
@@ -107,6 +108,27 @@ def test_triangles_and_cores_match_brute_force(spark, hub, monkeypatch):
     assert rows(structure.core_number_per_page(spark, folder)) == [(n, len(near[n]), core[n]) for n in sorted(near)]
 
 
+def test_similar_referrers_of_small_and_large_sets(spark, tmp_path, monkeypatch):
+    # Pages with few and many referrers, copies of each other, one that all link to, and a referrer that links to everything.
+    r = random.Random(3)
+    base = [{f"s{r.randrange(60)}" for _ in range(r.choice((3, 4, 5, 7, 9, 14, 20)))} for _ in range(40)]
+    sets = base + [{x for x in s if r.random() < 0.8} for s in base] + base[:5] + [{f"s{k}" for k in range(60)}]
+    links = [(x, f"p{k}") for k, s in enumerate(sets) for x in {*s, "all"}] + [("p1", "p1")]
+    of = {}
+    for a, b in links:
+        of.setdefault(b, set()).add(a)
+    want = [(a, b, len(of[a] & of[b]), len(of[a] & of[b]) / len(of[a] | of[b])) for a in sorted(of) for b in sorted(of)
+            if a < b and min(len(of[a]), len(of[b])) >= 3 and 10 * len(of[a] & of[b]) >= 3 * len(of[a] | of[b])]
+    monkeypatch.setattr(N, "FEW", 8)
+    assert rows(structure.pages_with_similar_referrers(spark, graph(spark, tmp_path, links))) == want
+
+
+def test_a_page_that_links_to_everything_brings_no_pairs_together(spark, tmp_path):
+    links = [(x, f"p{k}") for k in range(400) for x in ("all", f"a{k}", f"b{k}")]
+    _, edges = L.numbered(spark.createDataFrame(links, "src string, dst string"), own=True)
+    assert N.similar_referrers(edges).count() == 0
+
+
 def test_reach_sizes_are_near_exact_search(spark, tmp_path):
     links = random_links(9, 900, 1500)
     got = rows(structure.approx_reach_per_page(spark, graph(spark, tmp_path, links), depths=6))

@@ -241,7 +241,8 @@ def explain_page_ranks(spark: SparkSession, folder: str, top: int = 5) -> DataFr
     What all referrers give, with the constant term, is the rank.  Shares are compared to nine decimals, ties go to the smaller url.
     """
     edges = edge_list(spark, folder)
-    ranks = open_ranking(edges, PR.ITERATIONS - 1).select(F.col("url").alias("src"), (PR.DAMPING * F.col("rank") / F.col("out_degree")).alias("share"))
+    senders = open_ranking(edges, PR.ITERATIONS - 1).where("out_degree > 0")
+    ranks = senders.select(F.col("url").alias("src"), (PR.DAMPING * F.col("rank") / F.col("out_degree")).alias("share"))
     given = (edges.groupBy("src", "dst").agg(F.count("*").alias("times")).join(ranks, "src")
              .select(F.col("dst").alias("url"), F.col("src").alias("referrer"), (F.col("times") * F.col("share")).alias("contribution")).checkpoint())
     order = Window.partitionBy("url").orderBy(F.desc(F.round("contribution", 9)), "referrer")

@@ -206,6 +206,18 @@ def test_iteration_plan_reads_cached_links_without_a_shuffle(spark, data_root, a
     assert "partial_sum" in plan
 
 
+def test_ranks_are_explained_without_broadcasts(spark, data_root):
+    """Pages without links of their own give nothing, also where Spark shuffles both sides of the join."""
+    folder = os.path.join(data_root, "sf0.001")
+    want = ranking.explain_page_ranks(spark, folder).count()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert ranking.explain_page_ranks(spark, folder).count() == want > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_crawl_record_merge_is_written_in_comma_dialect(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "merged")

@@ -9,13 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, neardup, packing, secrets
+from linkrank.llm import decontaminate, langid, neardup, packing, secrets
 from linkrank.session import read_table, scratch_path
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language: no text, or no letter in it.  Labels play no part, so none are needed."""
-    return docs.where(F.col("text").rlike(r"\p{L}"))
+    """Find every document's languages and drop those without any: no text, or no letter in it.
+
+    If no document has a label to learn from, only letters count.
+    """
+    model = langid.fit(docs)
+    spoken = F.size("languages") > 0 if model[0] else F.col("text").rlike(r"\p{L}")
+    # Documents may have columns named like the results.
+    given = {c: f"given_{c}" for c in docs.columns if c != "text"}
+    found = langid.identify(docs.withColumnsRenamed(given), model, whole=True).where(spoken)
+    return found.select(*[F.col(given.get(c, c)).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

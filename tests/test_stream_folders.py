@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.plans import snapshots
 from linkrank.sources.textfiles import read_lines
 from linkrank.streaming import crawl_stream as S
+from linkrank.streaming.state import MergedTable
 
 
 def _rows(df):
@@ -32,6 +33,22 @@ def test_part_files_give_the_same_table(spark, folders, job):
     assert one == many and one
 
 
+def test_state_grows_by_what_batches_bring(spark, tmp_path):
+    combine = [F.sum("n").alias("n"), F.min("at").alias("at")]
+    table, written = MergedTable(spark, str(tmp_path / "t"), ["k"], combine), 0
+    for batch in range(19):
+        for _ in range({3: 2, 7: 2, 8: 2, 15: 3}.get(batch, 1)):  # some batches run again, two of them after a restart
+            rows = spark.range(batch * 10, batch * 10 + 20).selectExpr("id k", "1L n", f"{-batch} at").coalesce(1)
+            table.merge(rows, batch)
+            if batch in (7, 8):
+                table = MergedTable(spark, str(tmp_path / "t"), ["k"], combine)
+        part, = tmp_path.glob(f"t/v=*-{batch:012d}")
+        written += spark.read.parquet(str(part)).count()
+    got = {r.k: (r.n, r["at"]) for r in table.read().collect()}
+    assert got == {k: (1 if k < 10 or k >= 190 else 2, -min(k // 10, 18)) for k in range(200)}
+    assert written < 2 * 20 * 19  # whole versions would hold 2,090 rows
+
+
 def test_hours_close_once_and_leave_the_state(spark, data_root, tmp_path):
     log = spark.read.parquet(os.path.join(data_root, "sf0.01", "crawl_log.parquet"))
     middle = log.selectExpr("median(unix_micros(recorded_at)) m").first().m

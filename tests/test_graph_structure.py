@@ -129,6 +129,15 @@ def test_a_page_that_links_to_everything_brings_no_pairs_together(spark, tmp_pat
     assert N.similar_referrers(edges).count() == 0
 
 
+def test_nodes_that_reach_no_more_than_before_send_nothing(spark, monkeypatch):
+    sent, follow = [], L.Links.follow
+    monkeypatch.setattr(L.Links, "follow", lambda links, nodes: sent.append(nodes.count()) or follow(links, nodes))
+    nodes = spark.range(4).withColumnRenamed("id", "node")
+    found = N.reach_sizes(nodes, spark.createDataFrame([(0, 1), (1, 2), (2, 3)], "src long, dst long"), 6)
+    assert rows(found.where("depth = 6"), ["node", "reached"]) == [(0, 4), (1, 3), (2, 2), (3, 1)]
+    assert sent == [4, 3, 2, 1, 0, 0]
+
+
 def test_reach_sizes_are_near_exact_search(spark, tmp_path):
     links = random_links(9, 900, 1500)
     got = rows(structure.approx_reach_per_page(spark, graph(spark, tmp_path, links), depths=6))

@@ -108,6 +108,12 @@ def test_triangles_and_cores_match_brute_force(spark, hub, monkeypatch):
     assert rows(structure.core_number_per_page(spark, folder)) == [(n, len(near[n]), core[n]) for n in sorted(near)]
 
 
+def test_cores_of_a_long_chain(spark):
+    # News travels one link a round from both ends, so this takes about 30 rounds; planning must not grow with them.
+    chain = spark.createDataFrame([(k, k + 1) for k in range(60)], "src long, dst long")
+    assert rows(N.core_numbers(chain)) == [(k, 1 if k in (0, 60) else 2, 1) for k in range(61)]
+
+
 def test_similar_referrers_of_small_and_large_sets(spark, tmp_path, monkeypatch):
     # Pages with few and many referrers, copies of each other, one that all link to, and a referrer that links to everything.
     r = random.Random(3)

@@ -11,12 +11,13 @@ rows; senders with a NULL rank send nothing, and ``S(v)`` (so the rank) is NULL
 ranked sender links to ``v``.  Targets outside the node set are dropped but still count in
 their sender's out-degree.
 
-Plan shape, chosen so that the edges are shuffled once, never per iteration:
+Plan shape, chosen so that the edges are laid out once and never shuffled by an iteration:
 
+* Every url gets a number, and iterations move only numbers; the urls come back with the result.
 * ``links`` ``(src, salt, dst)`` is hash-partitioned by ``(src, salt)`` and persisted.  A hub
   whose out-degree exceeds ``chunk`` has its links spread over several salt buckets, so one
   page holding a third of all links is still split over many tasks.
-* ``nodes`` ``(url, out_degree, salts)`` is hash-partitioned by ``url`` and persisted.
+* ``nodes`` ``(node, url, out_degree, salts)`` is hash-partitioned by ``node`` and persisted.
   Both cached tables are sorted within partitions, so the sort-merge joins that read them
   sort only the small per-iteration side.
 * Each iteration replicates each sender's share once per salt bucket, joins ``links`` (only the small share side moves),
@@ -51,8 +52,8 @@ CHECKPOINT_EVERY = 1
 class RankGraph:
     """A graph prepared for iteration.
 
-    ``nodes``: ``(url, out_degree, salts)``, the nodes that receive a rank each iteration.
-    ``links``: ``(src, salt, dst)``, one row per link occurrence.
+    ``nodes``: ``(node, url, out_degree, salts)``, the numbered nodes that receive a rank each iteration.
+    ``links``: ``(src, salt, dst)``, one row per link occurrence between nodes, by their numbers.
     ``closed``: True for the closed variant's NULL semantics.
     """
 
@@ -93,22 +94,22 @@ def prepare_graph(edges: DataFrame, nodes: DataFrame, closed: bool, damping: flo
     n = shuffle_partitions(spark)
     checkpoint_root(spark)
 
-    nodes = (nodes.select("url", F.col("out_degree").cast("long").alias("out_degree"),
-                          *[c for c in nodes.columns if c == "jump"])
-             .withColumn("salts", _salts(F.col("out_degree"), chunk))
-             .repartition(n, "url")
-             .sortWithinPartitions("url")
+    # Stored, so that every later read sees the same numbers.
+    known = measured(nodes.select("url", F.col("out_degree").cast("long").alias("out_degree"),
+                                  *[c for c in nodes.columns if c == "jump"])
+                     .withColumns({"salts": _salts(F.col("out_degree"), chunk),
+                                   "node": F.monotonically_increasing_id()}), "ranked-nodes")
+    nodes = (known.repartition(n, "node").sortWithinPartitions("node")
              .persist(StorageLevel.MEMORY_AND_DISK))
 
-    # Hubs with more than one bucket: at most (links / chunk) rows.
-    hubs = nodes.where(F.col("salts") > 1).select(F.col("url").alias("src"), "salts")
     spread = F.col("spread") if "spread" in edges.columns else F.xxhash64("dst")
+    senders = known.select(F.col("url").alias("src"), F.col("node").alias("_from"), "salts")
+    targets = known.select(F.col("url").alias("dst"), F.col("node").alias("_to"))
     links = (edges.select("src", "dst", spread.alias("_spread"))
-             .join(measured(hubs, "hubs"), "src", "left")
-             .select("src",
-                     F.pmod(F.col("_spread"), F.coalesce(F.col("salts"), F.lit(1)))
-                     .cast("int").alias("salt"),
-                     "dst")
+             .join(senders, "src")
+             .select("dst", "_from", F.pmod("_spread", "salts").cast("int").alias("salt"))
+             .join(targets, "dst")
+             .select(F.col("_from").alias("src"), "salt", F.col("_to").alias("dst"))
              .repartition(n, "src", "salt")
              .sortWithinPartitions("src", "salt")
              .persist(StorageLevel.MEMORY_AND_DISK))
@@ -117,29 +118,31 @@ def prepare_graph(edges: DataFrame, nodes: DataFrame, closed: bool, damping: flo
 
 
 def step(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """One iteration: ``(url, rank)`` in; ``(url, rank, out_degree, salts)`` for every node out.
+    """One iteration: ``(url, rank)`` in; ``(node, url, rank, out_degree, salts)`` for every node out.
 
     Ranks from an earlier iteration carry what their nodes need to send, which saves a join.
     Nodes with a column ``previous`` keep it, so that a caller can compare.
     """
     d = graph.damping
     if "salts" not in ranks.columns:
-        ranks = ranks.select("url", "rank").join(graph.nodes, "url")
+        key = "node" if "node" in ranks.columns else "url"
+        ranks = ranks.select(key, "rank").join(graph.nodes, key)
     senders = ranks.where(F.col("out_degree") > 0)
     if graph.closed:
         senders = senders.where(F.col("rank").isNotNull())
     shares = senders.select(
-        F.col("url").alias("src"),
+        F.col("node").alias("src"),
         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
         (F.col("rank") / F.col("out_degree")).alias("share"))
     inbound = (graph.links.join(shares, ["src", "salt"])
                .groupBy("dst").agg(F.sum("share").alias("inbound")))
     joined = graph.nodes.join(
-        inbound, F.col("url") == F.col("dst"), "left")
+        inbound, F.col("node") == F.col("dst"), "left")
     s = F.col("inbound") if graph.closed else F.coalesce(F.col("inbound"), F.lit(0.0))
     base = F.lit(teleport(d)) * F.col("jump") if "jump" in graph.nodes.columns else F.lit(teleport(d))
     kept = [c for c in ("previous", "jump") if {"previous", c} <= set(graph.nodes.columns)]
-    return joined.select("url", (base + F.lit(d) * s).alias("rank"), "out_degree",
+    kept += [c for c in graph.nodes.columns if c == "url"]
+    return joined.select("node", (base + F.lit(d) * s).alias("rank"), "out_degree",
                          "salts", *kept)
 
 
@@ -159,11 +162,13 @@ def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = ITERATIONS,
     last = start + iterations
     for k in range(start + 1, last + 1):
         current = step(graph, current)
+        if on_iteration is None and k < last:
+            current = current.drop("url")
         if (k - start) % every == 0 or k == last:
             current = current.checkpoint(eager=True)
         if on_iteration is not None:
             on_iteration(k, current)
-    return current.drop("salts")
+    return current.drop("salts", "node")
 
 
 def iterate_until(graph: RankGraph, ranks: DataFrame, tolerance: float = 1e-6,
@@ -172,7 +177,8 @@ def iterate_until(graph: RankGraph, ranks: DataFrame, tolerance: float = 1e-6,
     ``tolerance``, or ``max_iterations`` is reached.  Returns the ranks and the count run."""
     # The ranks of an iteration hold every node, so they stand in for the nodes of the next one.
     # That puts each node's old and new rank into one row, and the change needs no join.
-    nodes = graph.nodes.join(ranks.select("url", F.col("rank").alias("previous")), "url", "left")
+    key = "node" if "node" in ranks.columns else "url"
+    nodes = graph.nodes.join(ranks.select(key, F.col("rank").alias("previous")), key, "left").drop("url")
     current = ranks
     done = 0
     for k in range(1, max_iterations + 1):
@@ -186,7 +192,8 @@ def iterate_until(graph: RankGraph, ranks: DataFrame, tolerance: float = 1e-6,
             break
         current = current.drop("previous")
         nodes = current.withColumnRenamed("rank", "previous")
-    return current.select("url", "rank", "out_degree"), done
+    named = graph.nodes.select("node", "url").join(current.select("node", "rank", "out_degree"), "node")
+    return named.select("url", "rank", "out_degree").checkpoint(eager=True), done
 
 
 def open_nodes_from_edges(edges: DataFrame) -> DataFrame:
@@ -209,7 +216,7 @@ def source_nodes_from_edges(edges: DataFrame) -> DataFrame:
 
 def initial_ranks(nodes: DataFrame, value: float = 1.0) -> DataFrame:
     """Every node of ``nodes`` at the same starting rank."""
-    return nodes.select("url", F.lit(value).cast("double").alias("rank"))
+    return nodes.select(*[c for c in nodes.columns if c in ("node", "url")], F.lit(value).cast("double").alias("rank"))
 
 
 def edges_from_state(state: DataFrame) -> DataFrame:

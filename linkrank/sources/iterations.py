@@ -18,7 +18,8 @@ from linkrank.sources.textfiles import read_lines
 class IterationWriter:
     """Writes ranks with their pages' link lists, one text folder an iteration.
 
-    The lists are grouped, encoded and partitioned by url once; an iteration moves only its ranks.
+    The lists are grouped, encoded and partitioned by url once; an iteration moves only its ranks.  The files are
+    compressed, as each holds all lists again.
     An existing folder is never replaced: writing to it fails.
     """
 
@@ -32,7 +33,7 @@ class IterationWriter:
 
     def write(self, ranks: DataFrame, path: str) -> None:
         rows = ranks.select("url", "rank").join(self._lists, "url", "left")
-        W.write_text(rows, self._line(F.coalesce("_id", self._encode("url")), "rank", "links"), path)
+        W.write_text(rows, self._line(F.coalesce("_id", self._encode("url")), "rank", "links"), path, compression="gzip")
 
     def release(self) -> None:
         self._lists.unpersist()

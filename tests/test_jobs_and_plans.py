@@ -1,6 +1,7 @@
 """File-writing jobs, approximate summaries, reachability and plan shape."""
 
 import collections
+import glob
 import os
 
 import duckdb
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import pagerank as PR
 from linkrank.plans import adjacency, crawl, edge_stats, ranking, reach, snapshots
+from linkrank.session import read_table
 from linkrank.sources.textfiles import read_lines
 
 
@@ -206,6 +208,21 @@ def test_iteration_plan_reads_cached_links_without_a_shuffle(spark, data_root, a
     assert "partial_sum" in plan
 
 
+def test_iterations_move_numbers_instead_of_urls(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    edges = ranking.edge_list(spark, folder)
+    graph = PR.prepare_graph(edges, PR.open_nodes_from_edges(edges), closed=False)
+    assert dict(graph.links.dtypes) == {"src": "bigint", "salt": "int", "dst": "bigint"}
+    graph.release()
+
+
+def test_saved_iterations_are_compressed(spark, data_root, scratch):
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "edge_lines")
+    ranks = ranking.write_open_ranking(lines, f"{scratch}/run", iterations=1)
+    assert glob.glob(f"{scratch}/run/ranking/iter01/*.gz") and not glob.glob(f"{scratch}/run/ranking/iter01/*.txt")
+    assert read_lines(spark, f"{scratch}/run/ranking/iter01").count() == ranks.count()
+
+
 def test_ranks_are_explained_without_broadcasts(spark, data_root):
     """Pages without links of their own give nothing, also where Spark shuffles both sides of the join."""
     folder = os.path.join(data_root, "sf0.001")

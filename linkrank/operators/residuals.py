@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.joins import measured
 from linkrank.operators.links import lay_out
 from linkrank.operators.pagerank import DAMPING, teleport
 from linkrank.session import checkpoint_root
@@ -21,19 +22,24 @@ TOLERANCE = 1e-7
 def settle(state: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """``state`` ``(url, rank, residual)`` of every node of ``edges`` ``(src, dst)``, distinct links, with all residuals small."""
     checkpoint_root(edges.sparkSession)
+    # Rounds move numbers instead of urls.  They are stored, so that every later read sees the same ones.
+    known = measured(state.select("url", "rank", "residual", F.monotonically_increasing_id().alias("node")), "ranked-nodes")
+    side = lambda c: known.select(F.col("url").alias(c), F.col("node").alias(f"{c}_node"))
+    edges = measured(edges.join(side("src"), "src").join(side("dst"), "dst")
+                     .select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst")), "links")
     links = lay_out(edges)
-    degrees = edges.groupBy(F.col("src").alias("url")).agg(F.count("*").alias("links"))
+    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("links"))
     sends = F.abs("residual") > tolerance * F.abs(F.col("rank") + F.col("residual"))
-    now = state.join(degrees, "url", "left").select("url", "rank", "residual", "links", sends.alias("sends")).checkpoint()
+    now = known.join(degrees, "node", "left").select("node", "rank", "residual", "links", sends.alias("sends")).checkpoint()
     while not now.where("sends").isEmpty():
-        shares = now.where("sends and links > 0").select(F.col("url").alias("src"), (damping * F.col("residual") / F.col("links")).alias("share"))
-        sent = links.follow(shares).groupBy(F.col("dst").alias("url")).agg(F.sum("share").alias("sent"))
-        now = (now.join(sent, "url", "left")
-               .select("url", F.when(F.col("sends"), F.col("rank") + F.col("residual")).otherwise(F.col("rank")).alias("rank"),
+        shares = now.where("sends and links > 0").select(F.col("node").alias("src"), (damping * F.col("residual") / F.col("links")).alias("share"))
+        sent = links.follow(shares).groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("sent"))
+        now = (now.join(sent, "node", "left")
+               .select("node", F.when(F.col("sends"), F.col("rank") + F.col("residual")).otherwise(F.col("rank")).alias("rank"),
                        (F.when(F.col("sends"), 0.0).otherwise(F.col("residual")) + F.coalesce("sent", F.lit(0.0))).alias("residual"), "links")
                .withColumn("sends", sends).checkpoint())
     links.release()
-    return now.select("url", "rank", "residual")
+    return known.select("node", "url").join(now, "node").select("url", "rank", "residual")
 
 
 def unranked(urls: DataFrame, damping: float = DAMPING) -> DataFrame:

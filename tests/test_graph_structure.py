@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import links as L
 from linkrank.operators import neighbourhoods as N
+from linkrank.operators import residuals as R
 from linkrank.plans import crawl, pages, structure
 from linkrank.session import read_table, scratch_path
 
@@ -254,6 +255,15 @@ def modularity(links, group):
     return sum(group[a] == group[b] for a, b in links) / total - sum((n / (2 * total)) ** 2 for n in ends.values())
 
 
+def test_updating_a_ranking_moves_numbers(spark, monkeypatch):
+    laid_out = []
+    monkeypatch.setattr(R, "lay_out", lambda edges: laid_out.append(dict(edges.dtypes)) or L.lay_out(edges))
+    edges = spark.createDataFrame([("a", "b")], "src string, dst string")
+    ranks = R.settle(R.unranked(spark.createDataFrame([("a",), ("b",)], "url string")), edges)
+    assert {r.url: r.rank + r.residual for r in ranks.collect()} == pytest.approx({"a": 0.15, "b": 0.2775})
+    assert laid_out == [{"src": "bigint", "dst": "bigint"}]
+
+
 def test_planted_communities_are_found(spark, tmp_path):
     r = random.Random(5)
     hosts = [f"h{k:02}.test" for k in range(60)]  # host k belongs to group k % 5

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.urls import host_of
 from linkrank.operators import pagerank as PR
 from linkrank.operators.hits import hubs_and_authorities
+from linkrank.operators.links import numbered
 from linkrank.session import read_table, scratch_path, shuffle_partitions
 from linkrank.sources import dialects as W
 from linkrank.sources.edges import edges_with_identity, quarantine_edge_lines
@@ -253,7 +254,9 @@ def explain_page_ranks(spark: SparkSession, folder: str, top: int = 5) -> DataFr
 
 def rank_hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
     """Every url's score as a hub, which points to good pages, and as an authority, which good hubs point to."""
-    return hubs_and_authorities(edge_list(spark, folder).select("src", "dst").distinct())
+    nodes, links = numbered(edge_list(spark, folder), own=True)
+    scores = hubs_and_authorities(links).withColumnRenamed("url", "node")
+    return nodes.join(scores, "node").select("url", "hub", "authority")
 
 
 def host_rank_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -216,6 +216,14 @@ def test_iterations_move_numbers_instead_of_urls(spark, data_root, monkeypatch):
     graph.release()
 
 
+def test_hub_and_authority_scores_move_numbers(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    scored, score = [], ranking.hubs_and_authorities
+    monkeypatch.setattr(ranking, "hubs_and_authorities", lambda links: scored.append(dict(links.dtypes)) or score(links, 1))
+    ranking.rank_hubs_and_authorities(spark, folder)
+    assert scored == [{"src": "bigint", "dst": "bigint"}]
+
+
 def test_saved_iterations_are_compressed(spark, data_root, scratch):
     lines = read_table(spark, os.path.join(data_root, "sf0.001"), "edge_lines")
     ranks = ranking.write_open_ranking(lines, f"{scratch}/run", iterations=1)

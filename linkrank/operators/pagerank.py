@@ -121,7 +121,7 @@ def step(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """One iteration: ``(url, rank)`` in; ``(node, url, rank, out_degree, salts)`` for every node out.
 
     Ranks from an earlier iteration carry what their nodes need to send, which saves a join.
-    Nodes with a column ``previous`` keep it, so that a caller can compare.
+    Without ``url`` in the graph's nodes, the result has none either.
     """
     d = graph.damping
     if "salts" not in ranks.columns:
@@ -140,8 +140,7 @@ def step(graph: RankGraph, ranks: DataFrame) -> DataFrame:
         inbound, F.col("node") == F.col("dst"), "left")
     s = F.col("inbound") if graph.closed else F.coalesce(F.col("inbound"), F.lit(0.0))
     base = F.lit(teleport(d)) * F.col("jump") if "jump" in graph.nodes.columns else F.lit(teleport(d))
-    kept = [c for c in ("previous", "jump") if {"previous", c} <= set(graph.nodes.columns)]
-    kept += [c for c in graph.nodes.columns if c == "url"]
+    kept = [c for c in graph.nodes.columns if c == "url"]
     return joined.select("node", (base + F.lit(d) * s).alias("rank"), "out_degree",
                          "salts", *kept)
 
@@ -174,24 +173,29 @@ def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = ITERATIONS,
 def iterate_until(graph: RankGraph, ranks: DataFrame, tolerance: float = 1e-6,
                   max_iterations: int = 200) -> tuple[DataFrame, int]:
     """Iterate until the largest absolute change over urls in both iterations is below
-    ``tolerance``, or ``max_iterations`` is reached.  Returns the ranks and the count run."""
-    # The ranks of an iteration hold every node, so they stand in for the nodes of the next one.
-    # That puts each node's old and new rank into one row, and the change needs no join.
-    key = "node" if "node" in ranks.columns else "url"
-    nodes = graph.nodes.join(ranks.select(key, F.col("rank").alias("previous")), key, "left").drop("url")
-    current = ranks
+    ``tolerance``, or ``max_iterations`` is reached.  Returns the ranks and the count run.
+
+    While the node that changed most at the last comparison still changes by ``tolerance``, the
+    ranks can't have converged, so that all nodes are compared only when it has come to rest.
+    """
+    if "node" not in ranks.columns:
+        ranks = ranks.join(graph.nodes.select("node", "url"), "url")
+    numbers = replace(graph, nodes=graph.nodes.drop("url"))
+    current, watched, before = ranks.select("node", "rank"), None, None
     done = 0
-    for k in range(1, max_iterations + 1):
-        change = Observation()
-        current = (step(replace(graph, nodes=nodes), current)
-                   .observe(change, F.max(F.abs(F.col("rank") - F.col("previous"))).alias("largest"))
+    for done in range(1, max_iterations + 1):
+        previous, seen = current.select("node", F.col("rank").alias("previous")), Observation()
+        current = (step(numbers, current)
+                   .observe(seen, F.max(F.when(F.col("node") == F.lit(watched).cast("long"), F.col("rank"))).alias("rank"))
                    .checkpoint(eager=True))
-        done = k
-        largest = change.get["largest"]
-        if largest is not None and largest < tolerance:
-            break
-        current = current.drop("previous")
-        nodes = current.withColumnRenamed("rank", "previous")
+        now = seen.get["rank"]
+        if now is None or before is None or not abs(now - before) >= tolerance:
+            change = F.abs(F.col("rank") - F.col("previous"))
+            largest, watched, now = (current.join(previous, "node").select("node", "rank", change.alias("change"))
+                                     .agg(F.max("change"), F.max_by("node", "change"), F.max_by("rank", "change")).first())
+            if largest is not None and largest < tolerance:
+                break
+        before = now
     named = graph.nodes.select("node", "url").join(current.select("node", "rank", "out_degree"), "node")
     return named.select("url", "rank", "out_degree").checkpoint(eager=True), done
 

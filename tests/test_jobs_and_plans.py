@@ -208,6 +208,44 @@ def test_iteration_plan_reads_cached_links_without_a_shuffle(spark, data_root, a
     assert "partial_sum" in plan
 
 
+def test_ranking_until_converged_moves_only_shares_and_sums(spark, data_root, monkeypatch):
+    plans, step = [], PR.step
+
+    def planned(graph, ranks):
+        found = step(graph, ranks)
+        plans.append(_plan(found))
+        return found
+
+    monkeypatch.setattr(PR, "step", planned)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranking.pagerank_until_converged(spark, os.path.join(data_root, "sf0.001"), max_iterations=3)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert [p.count("Exchange hashpartitioning") for p in plans[1:]] == [2, 2], plans[-1]
+
+
+def test_convergence_waits_for_every_node(spark):
+    """The page that changes most at first is at rest long before the pair that link to each other."""
+    links = [(f"s{i}", "hub") for i in range(50)] + [("hub", "end"), ("a", "b"), ("b", "a"), ("c", "a")]
+    deg = collections.Counter(s for s, _ in links)
+    rank, want, largest = {u: 1.0 for u in deg}, 0, 1.0
+    while largest >= 1e-6:
+        inbound = collections.defaultdict(float)
+        for s, d in links:
+            inbound[d] += rank.get(s, 0.0) / deg[s]
+        new = {u: 0.15 + 0.85 * inbound[u] for u in {x for link in links for x in link}}
+        largest = max(abs(new[u] - rank[u]) for u in new if u in rank)
+        rank, want = new, want + 1
+    edges = spark.createDataFrame(links, "src string, dst string")
+    graph = PR.prepare_graph(edges, PR.open_nodes_from_edges(edges), closed=False)
+    found, done = PR.iterate_until(graph, PR.initial_ranks(graph.nodes.where("out_degree > 0")))
+    graph.release()
+    assert done == want
+    assert {r.url: r["rank"] for r in found.collect()} == pytest.approx(rank)
+
+
 def test_iterations_move_numbers_instead_of_urls(spark, data_root, monkeypatch):
     folder = os.path.join(data_root, "sf0.001")
     edges = ranking.edge_list(spark, folder)

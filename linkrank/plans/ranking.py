@@ -104,14 +104,29 @@ def rank_edges_closed(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def damping_sweep(edges: DataFrame, dampings: tuple[float, ...], iterations: int = PR.ITERATIONS) -> DataFrame:
-    """Open-variant ranks ``(damping, url, rank)`` under each damping factor; the graph is laid out once."""
+    """Open-variant ranks ``(damping, url, rank)`` under each damping factor, from one run of the iterations.
+
+    A rank is what arrives after 0, 1, 2, ... links, weighed by powers of the damping factor d::
+
+        rank[n] = (1 - d) * (1 + d * w[1] + ... + d^(n-1) * w[n-1]) + d^n * w[n]
+
+    ``w[k]`` is the undamped rank after k iterations, which is the same for every d.
+    """
     graph = PR.prepare_graph(edges, PR.open_nodes_from_edges(edges), closed=False)
     try:
         start = PR.initial_ranks(graph.nodes.where(F.col("out_degree") > 0))
-        return _stack([PR.iterate(replace(graph, damping=d), start, iterations)
-                       .select(F.lit(d).alias("damping"), "url", "rank") for d in dampings])
+        undamped: dict[int, DataFrame] = {}
+        PR.iterate(replace(graph, nodes=graph.nodes.drop("url"), damping=1.0), start, iterations, undamped.__setitem__)
+        found = graph.nodes.select("node", "url", *[F.lit(PR.teleport(d)).alias(f"d{i}") for i, d in enumerate(dampings)])
+        for k, ranks in undamped.items():
+            weights = [d ** k * (PR.teleport(d) if k < iterations else 1.0) for d in dampings]
+            found = (found.join(ranks.select("node", F.col("rank").alias("w")), "node")
+                     .select("node", "url", *[(F.col(f"d{i}") + F.lit(x) * F.col("w")).alias(f"d{i}") for i, x in enumerate(weights)]))
+        found = found.checkpoint(eager=True)
     finally:
         graph.release()
+    each = F.explode(F.array(*[F.struct(F.lit(d).alias("damping"), F.col(f"d{i}").alias("rank")) for i, d in enumerate(dampings)]))
+    return found.select("url", each.alias("e")).select("e.damping", "url", "e.rank")
 
 
 def rank_damping_sweep(spark: SparkSession, folder: str,

@@ -246,6 +246,13 @@ def test_convergence_waits_for_every_node(spark):
     assert {r.url: r["rank"] for r in found.collect()} == pytest.approx(rank)
 
 
+def test_damping_sweep_follows_the_links_once(spark, data_root, monkeypatch):
+    steps, step = [], PR.step
+    monkeypatch.setattr(PR, "step", lambda graph, ranks: steps.append(1) or step(graph, ranks))
+    ranking.rank_damping_sweep(spark, os.path.join(data_root, "sf0.001"))
+    assert len(steps) == PR.ITERATIONS
+
+
 def test_iterations_move_numbers_instead_of_urls(spark, data_root, monkeypatch):
     folder = os.path.join(data_root, "sf0.001")
     edges = ranking.edge_list(spark, folder)

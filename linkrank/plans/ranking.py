@@ -161,11 +161,17 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 
 def compare_rank_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Open and closed ranks of every open-variant node side by side after ten iterations."""
+    """Open and closed ranks of every open-variant node side by side after ten iterations; the graph is laid out once."""
     edges = edge_list(spark, folder)
-    opened = open_ranking(edges)
-    closed = closed_ranking(edges).select("url", F.col("rank").alias("closed_rank"),
-                                          F.lit(True).alias("is_source"))
+    graph = PR.prepare_graph(edges, PR.open_nodes_from_edges(edges), closed=False)
+    try:
+        sources = graph.nodes.where(F.col("out_degree") > 0)
+        start = PR.initial_ranks(sources)
+        opened = PR.iterate(graph, start)
+        closed = PR.iterate(replace(graph, nodes=sources, closed=True), start).select(
+            "url", F.col("rank").alias("closed_rank"), F.lit(True).alias("is_source"))
+    finally:
+        graph.release()
     return (opened.join(closed, "url", "left")
             .select("url", F.col("rank").alias("open_rank"), "closed_rank",
                     F.coalesce("is_source", F.lit(False)).alias("is_source")))

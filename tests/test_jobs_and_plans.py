@@ -253,6 +253,13 @@ def test_damping_sweep_follows_the_links_once(spark, data_root, monkeypatch):
     assert len(steps) == PR.ITERATIONS
 
 
+def test_compared_variants_share_one_graph(spark, data_root, monkeypatch):
+    graphs, prepare = [], PR.prepare_graph
+    monkeypatch.setattr(PR, "prepare_graph", lambda *a, **k: graphs.append(1) or prepare(*a, **k))
+    ranking.compare_rank_variants(spark, os.path.join(data_root, "sf0.001"))
+    assert len(graphs) == 1
+
+
 def test_iterations_move_numbers_instead_of_urls(spark, data_root, monkeypatch):
     folder = os.path.join(data_root, "sf0.001")
     edges = ranking.edge_list(spark, folder)

@@ -154,7 +154,7 @@ def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = ITERATIONS,
     one, so a lost executor recomputes at most that many iterations and the plan never grows
     longer.  ``on_iteration(k, ranks_k)`` is called with each result, numbered from
     ``start + 1``; with a callback every iteration is checkpointed, because the callback
-    reads it.
+    reads it.  The result has ``url``, or ``node`` if the graph's nodes have no ``url``.
     """
     every = 1 if on_iteration is not None else max(1, checkpoint_every)
     current = ranks
@@ -167,7 +167,7 @@ def iterate(graph: RankGraph, ranks: DataFrame, iterations: int = ITERATIONS,
             current = current.checkpoint(eager=True)
         if on_iteration is not None:
             on_iteration(k, current)
-    return current.drop("salts", "node")
+    return current.drop("salts", *(["node"] if "url" in current.columns else []))
 
 
 def iterate_until(graph: RankGraph, ranks: DataFrame, tolerance: float = 1e-6,

@@ -81,13 +81,24 @@ def write_closed_ranking(lines: DataFrame, out_dir: str, iterations: int = PR.IT
     """The closed ranking of edge-list ``lines``: the quarantine report and the iterations
     ``pagerank_data_1`` and on in the bag dialect (a NULL rank as an empty field) in ``out_dir``."""
     quarantine_edge_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    edges = edges_with_identity(lines)
-    writer = IterationWriter(adjacency_lists(edges), W.bag_line, W.BAG_DELIMITERS)
+    # Grouped once; the graph and the saved lists are both made from these groups.
+    lists = (adjacency_lists(edges_with_identity(lines)).repartition(shuffle_partitions(lines.sparkSession), "url")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    graph = PR.prepare_graph(PR.edges_from_state(lists), PR.closed_nodes_from_state(lists), closed=True, damping=damping)
+    names = graph.nodes.select("node", "url")
+    writer = IterationWriter(lists.join(names, "url"), W.bag_line, W.BAG_DELIMITERS)
+
+    def save(k: int, found: DataFrame) -> None:
+        writer.write(found, f"{out_dir}/pagerank_data_{k}")
+        lists.unpersist()  # the graph and the writer hold their own copies by now
+
     try:
-        return closed_ranking(edges, iterations, damping,
-                              lambda k, found: writer.write(found, f"{out_dir}/pagerank_data_{k}")).select("url", "rank")
+        ranks = PR.iterate(replace(graph, nodes=graph.nodes.drop("url")), PR.initial_ranks(graph.nodes.select("node")), iterations, save)
+        return names.join(ranks, "node").select("url", "rank").checkpoint(eager=True)
     finally:
         writer.release()
+        graph.release()
+        lists.unpersist()
 
 
 def rank_edges_open(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

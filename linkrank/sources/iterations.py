@@ -18,22 +18,27 @@ from linkrank.sources.textfiles import read_lines
 class IterationWriter:
     """Writes ranks with their pages' link lists, one text folder an iteration.
 
-    The lists are grouped, encoded and partitioned by url once; an iteration moves only its ranks.  The files are
-    compressed, as each holds all lists again.
+    The lists are turned into text and partitioned once, by ``node`` if they have it and else by ``url``; an iteration
+    moves only its ranks with that key.  The files are compressed, as each holds all lists again.
     An existing folder is never replaced: writing to it fails.
     """
 
     def __init__(self, lists: DataFrame, line: Callable[..., Column], delimiters: str = ""):
-        """``lists``: ``(url, links)``.  ``line``: the dialect's line.  ``delimiters`` are percent-encoded
-        inside ids; without any, ids are written as they are."""
-        self._line = line
+        """``lists``: ``(url, links)``, or ``(node, url, links)`` with every ranked node.  ``line``: the dialect's line.
+        ``delimiters`` are percent-encoded inside ids; without any, ids are written as they are."""
+        self._key = "node" if "node" in lists.columns else "url"
         self._encode = lambda c: T.encode_id(c, delimiters, bool(delimiters))
-        self._lists = (lists.select("url", self._encode("url").alias("_id"), F.transform("links", self._encode).alias("links"))
-                       .repartition(shuffle_partitions(lists.sparkSession), "url").persist(StorageLevel.MEMORY_AND_DISK))
+        # What follows the rank in a line: the line of an empty id and rank, without the TAB between them.
+        self._rest = lambda links: F.substr(line(F.lit(""), links=links, rank_text=F.lit("")), F.lit(2))
+        self._lists = (lists.select(self._key, self._encode("url").alias("_id"), self._rest(F.transform("links", self._encode)).alias("_rest"))
+                       .repartition(shuffle_partitions(lists.sparkSession), self._key).sortWithinPartitions(self._key)
+                       .persist(StorageLevel.MEMORY_AND_DISK))
 
     def write(self, ranks: DataFrame, path: str) -> None:
-        rows = ranks.select("url", "rank").join(self._lists, "url", "left")
-        W.write_text(rows, self._line(F.coalesce("_id", self._encode("url")), "rank", "links"), path, compression="gzip")
+        rows = ranks.select(self._key, "rank").join(self._lists, self._key, "left")
+        own = F.col("_id") if self._key == "node" else F.coalesce("_id", self._encode("url"))
+        rest = F.coalesce("_rest", self._rest(F.lit(None).cast("array<string>")))
+        W.write_text(rows, F.concat(own, F.lit("\t"), F.coalesce(T.rank_text("rank"), F.lit("")), rest), path, compression="gzip")
 
     def release(self) -> None:
         self._lists.unpersist()

@@ -3,6 +3,7 @@
 import pytest
 
 from linkrank.plans import ranking, snapshots
+from linkrank.sources.iterations import IterationWriter
 from linkrank.sources.textfiles import read_lines
 
 # Made-up links; some ids hold delimiters of the text formats.
@@ -41,3 +42,16 @@ def test_unfinished_folder_is_not_replaced(spark, scratch, lines):
     got = snapshots.resume_open_text(spark, f"{scratch}/run/ranking", iterations=2, out_dir=f"{scratch}/rest")
     assert got.count() == 5
     assert [r.line for r in read_lines(spark, f"{scratch}/run/ranking/iter02").collect()] == ["cut o"]
+
+
+def test_closed_iterations_are_saved_without_moving_urls(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([("f", i, "\t".join(x)) for i, x in enumerate([*LINKS, ("e", "b")])], "file string, line_no long, line string")
+    moved, write = [], IterationWriter.write
+    monkeypatch.setattr(IterationWriter, "write", lambda self, ranks, path: moved.append(ranks.columns) or write(self, ranks, path))
+    ranks = _ranks(ranking.write_closed_ranking(lines, f"{scratch}/run", iterations=1))
+    assert len(moved) == 1 and "url" not in moved[0]
+    saved = {x[0]: x[1:] for x in (r.line.split("\t") for r in read_lines(spark, f"{scratch}/run/pagerank_data_1").collect())}
+    assert {k: v[1] for k, v in saved.items()} == {
+        "a%2C1": "{(%28c%29),(b)}", "b": "{(50%252C),(a%2C1)}", "%28c%29": "{(b),(b)}", "d": "{(a%2C1)}", "50%252C": "{(d)}", "e": "{(b)}"}
+    assert saved["e"][0] == "" and ranks["e"] is None
+    assert float(saved["b"][0]) == ranks["b"] == pytest.approx(0.15 + 0.85 * 2.5)
